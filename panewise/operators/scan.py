@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panewise.session import materialize
+
 # Largest interval index shipped to every task; beyond it a shuffle join is
 # used (and adaptive execution splits skewed buckets).
 MAX_BROADCAST_INDEX_ROWS = 2_000_000
@@ -167,16 +169,23 @@ def global_scan(df: DataFrame, order: Sequence[str | Column],
     pairs summed in the same pass.
 
     The rows are range-partitioned on the order (sampled bounds, so ties and
-    hot values do not pile up in one task), each partition is scanned on its
-    own, and the totals of earlier partitions -- one row per partition, a
-    proven bound -- are broadcast back as offsets.  The range exchange is
-    shared by both branches of the plan, so they see the same partitioning.
+    hot values do not pile up in one task) and written once with their range
+    number, so that the two uses below see the same ranges.  Each range is
+    scanned on its own, and the totals of earlier ranges -- one row per
+    range, a proven bound -- are broadcast back as offsets.
     """
     pairs = [(value, out)] if out is not None else list(value)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    ranged = df
     for i, (v, _) in enumerate(pairs):
         ranged = ranged.withColumn(f"__value{i}", col(v))
+    order_cols = []
+    for i, o in enumerate(order):
+        ranged = ranged.withColumn(f"__order{i}", col(o))
+        order_cols.append(F.col(f"__order{i}"))
+    ranged = ranged.repartitionByRange(n, *order_cols).withColumn("__pid", F.spark_partition_id())
+    ranged = materialize(ranged, "global-scan")
+    order = order_cols
     totals = ranged.groupBy("__pid").agg(*[F.sum(f"__value{i}").alias(f"__total{i}")
                                            for i in range(len(pairs))])
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -187,7 +196,7 @@ def global_scan(df: DataFrame, order: Sequence[str | Column],
     for i in range(len(pairs)):
         scanned = scanned.withColumn(f"__inner{i}", F.sum(f"__value{i}").over(inner))
     out_df = scanned.join(F.broadcast(offsets), "__pid")
-    drop = ["__pid"]
+    drop = ["__pid"] + [f"__order{i}" for i in range(len(order_cols))]
     for i, (_, o) in enumerate(pairs):
         out_df = out_df.withColumn(o, F.col(f"__offset{i}") + F.col(f"__inner{i}"))
         drop += [f"__value{i}", f"__offset{i}", f"__inner{i}"]
