@@ -16,7 +16,7 @@ def clean_line(c: str = "line") -> Column:
 
 
 def _field(fields: Column, i: int) -> Column:
-    return F.element_at(fields, i)
+    return F.try_element_at(fields, F.lit(i))
 
 
 def _int(c: Column) -> Column:

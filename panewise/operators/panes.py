@@ -267,7 +267,7 @@ def fixed_policy_panes(clean: DataFrame, index: WatermarkIndex, size_ms: int, la
     same_step = F.col("close_at_ms").eqNullSafe(F.col("expire_at_ms"))
     on_time = F.lit(fires_on_time) & (F.col("before_close") > 0)
     stats = stats.withColumn("n_early", F.size("early")) \
-        .withColumn("last_early", F.coalesce(F.element_at("early", -1)["pane_size"], F.lit(0)).cast("long")) \
+        .withColumn("last_early", F.coalesce(F.try_element_at("early", F.lit(-1))["pane_size"], F.lit(0)).cast("long")) \
         .withColumn("has_on_time", on_time)
     parts = []
     early = stats.select("key", "window_start_ms", F.posexplode("early").alias("__i", "__p"))
