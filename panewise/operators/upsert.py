@@ -1,0 +1,101 @@
+"""Keeping per-key window totals up to date by merging arrival batches.
+
+The table of per-(key, window) totals lives in a folder as a sequence of
+versions; each version holds the totals, the ids of every event merged so
+far (with the arrival of its first delivery) and the ids of the batches
+already merged.  Merging a set of batches:
+
+* skips batches already recorded, so re-running a merge changes nothing;
+* keeps the first delivery of each event within the new rows and drops
+  events merged earlier, so a redelivery in a later batch never counts;
+* tests admission of the new events against the watermark log and adds
+  their counts and arrival bounds to the totals with a full outer join.
+
+Each merge writes a complete new version and marks it done last, so a
+failed merge leaves the previous version in force.  All steps are joins and
+aggregations keyed by event id or by (key, window), so they scale with the
+data and never pass through the driver.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panewise.operators.clean import first_deliveries
+from panewise.operators.lateness import with_fixed_window
+from panewise.operators.watermark import WatermarkIndex
+
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("window_start_ms", T.LongType()),
+    T.StructField("events", T.LongType()), T.StructField("first_arrival_ms", T.LongType()),
+    T.StructField("last_arrival_ms", T.LongType())])
+SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.LongType()),
+                            T.StructField("first_arrival_ms", T.LongType())])
+BATCH_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+
+
+def _versions(table_dir: str) -> list[int]:
+    if not os.path.isdir(table_dir):
+        return []
+    out = []
+    for d in os.listdir(table_dir):
+        if d.startswith("v") and os.path.exists(os.path.join(table_dir, d, "_DONE")):
+            out.append(int(d[1:]))
+    return sorted(out)
+
+
+def read_window_totals(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """The latest complete version: totals, merged event ids, merged batch
+    ids and its number (0 when the table is new)."""
+    vs = _versions(table_dir)
+    if not vs:
+        return (spark.createDataFrame([], TOTALS_SCHEMA), spark.createDataFrame([], SEEN_SCHEMA),
+                spark.createDataFrame([], BATCH_SCHEMA), 0)
+    base = f"{table_dir}/v{vs[-1]}"
+    return (spark.read.schema(TOTALS_SCHEMA).parquet(f"{base}/totals"),
+            spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen"),
+            spark.read.schema(BATCH_SCHEMA).parquet(f"{base}/batches"), vs[-1])
+
+
+def merge_window_totals(spark: SparkSession, table_dir: str, rows: DataFrame, batch_of: str,
+                        index: WatermarkIndex, size_ms: int = 100_000,
+                        lateness_ms: int = 864_000_000) -> int:
+    """Merge the raw ``rows`` (arrivals with a ``batch_of`` column naming
+    their batch) into the table; returns the version now in force."""
+    totals, seen, batches, version = read_window_totals(spark, table_dir)
+    fresh = rows.join(batches.withColumnRenamed("batch_id", batch_of), batch_of, "left_anti")
+    new_batches = fresh.select(F.col(batch_of).cast("long").alias("batch_id")).distinct()
+    firsts = first_deliveries(fresh.drop(batch_of))
+    new_events = firsts.join(seen.select("event_id"), "event_id", "left_anti")
+    admitted = with_fixed_window(new_events, index, size_ms, lateness_ms, close=False).filter("admitted")
+    add = admitted.groupBy("key", "window_start_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.min("arrival_ms").alias("lo"), F.max("arrival_ms").alias("hi"))
+    merged = _full_merge(totals, add)
+    target = f"{table_dir}/v{version + 1}"
+    merged.write.mode("overwrite").parquet(f"{target}/totals")
+    seen.unionByName(new_events.select("event_id", F.col("arrival_ms").alias("first_arrival_ms"))) \
+        .write.mode("overwrite").parquet(f"{target}/seen")
+    batches.unionByName(new_batches).write.mode("overwrite").parquet(f"{target}/batches")
+    os.makedirs(target, exist_ok=True)
+    with open(f"{target}/_DONE", "w") as fh:
+        fh.write("")
+    return version + 1
+
+
+def _full_merge(totals: DataFrame, add: DataFrame) -> DataFrame:
+    """Add new counts and arrival bounds to the totals (null key matches
+    null key)."""
+    a = add.select(F.col("key").alias("__k"), F.col("window_start_ms").alias("__w"), "n", "lo", "hi")
+    cond = totals["key"].eqNullSafe(a["__k"]) & (totals["window_start_ms"] == a["__w"])
+    j = totals.join(a, cond, "full_outer")
+    key_null_on_left = totals["window_start_ms"].isNull()
+    return j.select(
+        F.when(key_null_on_left, F.col("__k")).otherwise(F.col("key")).alias("key"),
+        F.coalesce(F.col("window_start_ms"), F.col("__w")).alias("window_start_ms"),
+        (F.coalesce(F.col("events"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("events"),
+        F.least(F.col("first_arrival_ms"), F.col("lo")).alias("first_arrival_ms"),
+        F.greatest(F.col("last_arrival_ms"), F.col("hi")).alias("last_arrival_ms"))

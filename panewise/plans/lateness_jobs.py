@@ -101,3 +101,22 @@ def run_watermark_lag_series(spark: SparkSession, root: str) -> DataFrame:
 def run_watermark_stalls(spark: SparkSession, root: str) -> DataFrame:
     return watermark.watermark_stalls(read_watermarks(spark, root))
 
+
+
+def run_upsert_window_totals(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Per-key 100 s window totals kept up to date by merging the log in
+    hourly arrival batches.  Here the hours up to the median arrival are
+    merged first, then the whole log is merged again: the hours already
+    recorded are skipped, so each event is counted once."""
+    from panewise.operators.scan import floor_div
+    from panewise.operators.upsert import merge_window_totals, read_window_totals
+
+    table_dir = table_dir or fresh_dir(spark, "window-totals")
+    index = watermark_index(spark, root)
+    rows = read_arrivals(spark, root).withColumn("batch_hour", floor_div(F.col("arrival_ms"), 3_600_000))
+    median = rows.agg(F.percentile_approx("batch_hour", 0.5)).first()[0]
+    if median is not None:
+        merge_window_totals(spark, table_dir, rows.filter(F.col("batch_hour") <= median), "batch_hour",
+                            index, 100_000, TEN_DAYS_MS)
+    merge_window_totals(spark, table_dir, rows, "batch_hour", index, 100_000, TEN_DAYS_MS)
+    return read_window_totals(spark, table_dir)[0]

@@ -58,6 +58,7 @@ STATEMENT_FILES: dict[str, str] = {
     "sorted_pane_times": "on_time_pane_event_times.sql",
     "staged_count_panes": "staged_count_pane_positions.sql",
     "top_late_keys": "keys_with_most_late_events.sql",
+    "upsert_window_totals": "window_totals_first_deliveries.sql",
     "validate_arrivals": "rejected_deliveries.sql",
     "validate_watermarks": "watermark_step_checks.sql",
     "watermark_lag_series": "watermark_lag_by_hour.sql",
