@@ -32,7 +32,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panewise.operators.watermark import WatermarkIndex
 from panewise.operators.windows import window_start
-from panewise.streaming.sources import is_end_marker, with_times
+from panewise.operators.sessions import SESSION_PANE_SCHEMA, SessionReplay
+from panewise.streaming.sources import END_OF_INPUT_MS, is_end_marker, with_times
 
 DAY_MS = 86_400_000
 # Extra room between Spark's watermark and the policy's expiry: device
@@ -190,3 +191,66 @@ def late_monitor_batches(first: DataFrame, index: WatermarkIndex, out_dir: str,
 def read_late_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
     return (spark.read.parquet(out_dir).groupBy("minute_start_ms")
             .agg(F.sum("arrivals").alias("arrivals"), F.sum("late").alias("late"), F.sum("tagged").alias("tagged")))
+
+
+def session_pane_stream(stream: DataFrame, index: WatermarkIndex, policy,
+                        horizon_ms: int = 30 * DAY_MS) -> DataFrame:
+    """Labelled panes of a session policy, emitted by a per-key stateful
+    operator as the stream's arrivals fire them.
+
+    Admission and each event's close / expiry step come from stateless
+    lookups of the watermark log.  Redeliveries are dropped by event id
+    within ``horizon_ms`` of arrival time; within one micro-batch the
+    delivery kept is any admitted one.  The per-key state is the session
+    state machine of ``SessionReplay`` (open sessions with counts, stage
+    and deadline -- never the events).  Spark's watermark runs on arrival
+    time, ``horizon_ms`` behind; a key's timeout is set for its next
+    watermark-driven firing, and the end-of-input marker flushes every key.
+    """
+    gap, lateness = int(policy.size_ms), int(policy.allowed_lateness_ms)
+    early, th = policy.early_delay_ms, policy.count_thresholds
+    on_time, late = bool(policy.fires_on_time), bool(policy.fires_late)
+    d = with_times(stream.filter(F.col("event_ms").isNotNull() | is_end_marker()))
+    d = index.first_reaching(d, F.col("event_ms") + gap, "close_at_ms")
+    d = index.first_reaching(d, F.col("event_ms") + gap + lateness, "expire_at_ms")
+    admitted = F.col("expire_at_ms").isNull() | (F.col("arrival_ms") < F.col("expire_at_ms"))
+    d = d.filter(is_end_marker() | admitted)
+    # The end marker stays in the stream (in a group of its own) so that it
+    # advances the watermark; a filter could be pushed below the watermark.
+    d = d.withWatermark("arrival_time", _delay(horizon_ms)).withColumn("__marker", is_end_marker())
+    d = d.dropDuplicatesWithinWatermark(["event_id", "__marker"])
+    cols = ["arrival_ms", "event_id", "event_ms", "close_at_ms", "expire_at_ms"]
+    pane_cols = [f.name for f in SESSION_PANE_SCHEMA.fields]
+
+    def replay(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        r = SessionReplay(gap, early, th, on_time, late)
+        if state.exists:
+            r.loads(state.get[0])
+        if key[1]:
+            return
+        if state.hasTimedOut:
+            now = state.getCurrentWatermarkMs() + horizon_ms
+            panes = r.advance(now)
+            if now >= END_OF_INPUT_MS:
+                panes += r.finish()
+        else:
+            rows = pd.concat(list(batches)).sort_values(["arrival_ms", "event_id"], kind="mergesort")
+            data = {c: [None if pd.isna(v) else int(v) for v in rows[c].tolist()] for c in cols}
+            panes = r.feed(data["arrival_ms"], data["event_id"], data["event_ms"], data["close_at_ms"],
+                           data["expire_at_ms"])
+        if r.sessions:
+            state.update((r.dumps(),))
+            nt = r.next_timer()
+            due = END_OF_INPUT_MS if nt is None else min(int(nt[0][0]), END_OF_INPUT_MS)
+            # A timeout fires once the watermark is strictly past it.
+            state.setTimeoutTimestamp(max(due - horizon_ms - 1, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.remove()
+        if panes:
+            out = pd.DataFrame(panes, columns=pane_cols[1:])
+            out.insert(0, "key", key[0])
+            yield out
+
+    st = T.StructType([T.StructField("replay", T.StringType())])
+    return d.select("key", "__marker", "arrival_time", *cols).groupBy("key", "__marker").applyInPandasWithState(
+        replay, SESSION_PANE_SCHEMA, st, "append", GroupStateTimeout.EventTimeTimeout)
