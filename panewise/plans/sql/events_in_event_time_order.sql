@@ -1,4 +1,4 @@
--- Reference result of the order_events query (DuckDB).
+-- Expected rows of the order_events query, stated in DuckDB SQL.
 WITH firsts AS (
     SELECT DISTINCT ON (event_id) event_id, key, event_ms FROM event_arrivals ORDER BY event_id, arrival_ms, log_offset
 ),

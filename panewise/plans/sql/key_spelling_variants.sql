@@ -1,4 +1,4 @@
--- Reference result of the key_variants query (DuckDB).
+-- Expected rows of the key_variants query, stated in DuckDB SQL.
 WITH raw AS (
     SELECT DISTINCT key, lower(regexp_replace(key, '^\s+|\s+$', '', 'g')) AS normalized_key
     FROM event_arrivals WHERE key IS NOT NULL

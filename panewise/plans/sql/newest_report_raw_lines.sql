@@ -1,4 +1,4 @@
--- Reference result of the read_latest_report query (DuckDB).
+-- Expected rows of the read_latest_report query, stated in DuckDB SQL.
 WITH newest AS (
     SELECT run_dir, arg_max(file_name, (modified_at, file_name)) AS file_name
     FROM report_lines GROUP BY run_dir

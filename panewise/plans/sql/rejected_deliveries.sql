@@ -1,4 +1,4 @@
--- Reference result of the validate_arrivals query (DuckDB).
+-- Expected rows of the validate_arrivals query, stated in DuckDB SQL.
 WITH ranked AS (
     SELECT log_offset, event_id, arrival_ms,
            row_number() OVER (PARTITION BY event_id ORDER BY arrival_ms, log_offset) AS n

@@ -1,4 +1,4 @@
--- Reference result of the parse_report_lines query (DuckDB).
+-- Expected rows of the parse_report_lines query, stated in DuckDB SQL.
 WITH cleaned AS (
     SELECT *, regexp_replace(regexp_replace(line, '\r$', ''), '^\s+|\s+$', '', 'g') AS t FROM report_lines
 ),

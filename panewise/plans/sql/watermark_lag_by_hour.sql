@@ -1,4 +1,4 @@
--- Reference result of the watermark_lag_series query (DuckDB).
+-- Expected rows of the watermark_lag_series query, stated in DuckDB SQL.
 WITH step_max AS (
     SELECT at_ms, max(watermark_ms) AS watermark_ms
     FROM watermark_steps WHERE at_ms IS NOT NULL GROUP BY at_ms

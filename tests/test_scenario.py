@@ -1,5 +1,6 @@
-"""The four standard policies on the 60-event scenario, including the
-three report rows the original walkthrough publishes."""
+"""The four standard policies on the 60-event scenario, including three
+report rows documented for it (firings 1, 17 and 18 of the keep-late
+policy)."""
 
 import pandas as pd
 import pytest
