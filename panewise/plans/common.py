@@ -3,6 +3,7 @@ policies, read from a folder of tables."""
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panewise.operators.clean import first_deliveries
 from panewise.operators.watermark import WatermarkIndex
-from panewise.sources.tables import read_arrivals, read_policies, read_watermarks
+from panewise.sources.tables import read_arrivals, read_policies, read_watermarks, table_path
 
 # The four standard policies and their ids in the policy table.
 KEEP_LATE, DROP_LATE, SESSION_STAGED_COUNT, SESSION_WATERMARK = 101, 102, 103, 104
@@ -39,8 +40,26 @@ def clean_events(spark: SparkSession, root: str) -> DataFrame:
     return first_deliveries(read_arrivals(spark, root))
 
 
+_INDEXES: dict[tuple, WatermarkIndex] = {}
+
+
 def watermark_index(spark: SparkSession, root: str) -> WatermarkIndex:
-    return WatermarkIndex(read_watermarks(spark, root))
+    """The watermark index of a table folder.  The index is small (one row
+    per change of the watermark), so it is built once per session and
+    folder, and rebuilt when the table's files change."""
+    path = table_path(root, "watermark_steps")
+    try:
+        stamp = max(os.path.getmtime(os.path.join(dp, f)) for dp, _, fs in os.walk(path) for f in fs) \
+            if os.path.isdir(path) else os.path.getmtime(path)
+    except (OSError, ValueError):
+        stamp = None
+    cache_key = (spark.sparkContext.applicationId, path, stamp)
+    if stamp is None or cache_key not in _INDEXES:
+        index = WatermarkIndex(read_watermarks(spark, root))
+        if stamp is None:
+            return index
+        _INDEXES[cache_key] = index
+    return _INDEXES[cache_key]
 
 
 def policy_rows(spark: SparkSession, root: str) -> list[Policy]:

@@ -126,3 +126,17 @@ def test_session_panes_ignore_input_order(spark, policy):
     b = session_policy_panes(first_deliveries(events(spark, rows[::-1]).repartition(7)), idx, policy).toPandas()
     cols = list(a.columns)
     assert a.sort_values(cols).reset_index(drop=True).equals(b.sort_values(cols).reset_index(drop=True))
+
+
+def test_session_panes_do_not_depend_on_arrow_batch_size(spark, data_dir):
+    from panewise.plans import pane_jobs as pj
+    from tests.helpers import canonical
+    root = f"{data_dir}/sf0.001"
+    whole = pj.run_session_staged_count(spark, root).toPandas()
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        pieces = pj.run_session_staged_count(spark, root).toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert canonical(whole) == canonical(pieces)
