@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewise.operators.scan import floor_div, global_scan, null_safe_join, running_aggregate
+from panewise.operators.scan import floor_div, global_scan, running_aggregate
 from panewise.operators.watermark import WatermarkIndex
 from panewise.operators.windows import window_start
 

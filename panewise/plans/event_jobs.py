@@ -4,7 +4,6 @@ key diagnostics, ordering, window assignment and a stand-in generator."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panewise.operators import analytics, clean, windows
 from panewise.plans.common import clean_events
