@@ -69,3 +69,27 @@ def final_sessions(clean: DataFrame, gap_ms: int = 5_000) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.min("arrival_ms").alias("first_arrival_ms"),
         F.max("arrival_ms").alias("last_arrival_ms"))
+
+
+def session_gap_sweep(clean: DataFrame, gaps_ms: list[int],
+                      bucket_ms: int = SESSION_SCAN_BUCKET_MS) -> DataFrame:
+    """How many sessions each candidate gap forms over the whole log.
+
+    A key's sorted event times start a new session wherever an event is at
+    least the gap after its predecessor, so one ordered scan (the
+    predecessor as an exclusive running maximum) and one aggregate with a
+    conditional count per gap answer every candidate at once."""
+    d = clean.select("key", "event_id", "event_ms")
+    prev = running_aggregate(d, ["key"], ["event_ms", "event_id"], floor_div(F.col("event_ms"), bucket_ms),
+                             "event_ms", "__prev_ms", op="max", exclusive=True)
+    diff = F.col("event_ms") - F.col("__prev_ms")
+    aggs = [F.count(F.lit(1)).alias("events")] + [
+        F.count(F.when(F.col("__prev_ms").isNull() | (diff >= g), 1)).alias(f"s{i}")
+        for i, g in enumerate(gaps_ms)]
+    one = prev.agg(*aggs)
+    rows = F.explode(F.array(*[F.struct(F.lit(int(g)).cast("long").alias("gap_ms"),
+                                        F.col(f"s{i}").alias("sessions"))
+                               for i, g in enumerate(gaps_ms)])).alias("__g")
+    out = one.select("events", rows).select("__g.gap_ms", "__g.sessions", "events")
+    mean = F.when(F.col("sessions") > 0, F.col("events") / F.col("sessions")).otherwise(F.lit(0.0))
+    return out.withColumn("mean_events", mean.cast("double"))

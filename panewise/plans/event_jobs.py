@@ -84,3 +84,12 @@ def run_out_of_order_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def run_backlog_watermark(spark: SparkSession, root: str) -> DataFrame:
     return analytics.backlog_watermark(clean_events(spark, root))
+
+
+SESSION_GAPS_MS = [1_000, 2_000, 5_000, 10_000, 30_000, 60_000, 300_000]
+
+
+def run_session_gap_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions formed by each candidate gap, to choose a session policy's
+    gap: too small a gap splits bursts, too large one merges a key's day."""
+    return windows.session_gap_sweep(clean_events(spark, root), SESSION_GAPS_MS)

@@ -54,6 +54,7 @@ STATEMENT_FILES: dict[str, str] = {
     "report_run_summary": "report_run_overview.sql",
     "running_emitted": "staged_count_emitted_so_far.sql",
     "running_ingested": "staged_count_ingested_so_far.sql",
+    "session_gap_sweep": "sessions_per_candidate_gap.sql",
     "session_windows": "event_session_bounds.sql",
     "sorted_pane_times": "on_time_pane_event_times.sql",
     "staged_count_panes": "staged_count_pane_positions.sql",
