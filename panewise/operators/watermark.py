@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panewise.operators.scan import RangeIndex, floor_div
+from panewise.operators.scan import MAX_BROADCAST_INDEX_ROWS, RangeIndex, floor_div
 
 HOUR_MS = 3_600_000
 
@@ -60,7 +60,7 @@ def watermark_changes(steps: DataFrame) -> DataFrame:
 class WatermarkIndex:
     """As-of lookups against the watermark log (see module docstring)."""
 
-    def __init__(self, steps: DataFrame):
+    def __init__(self, steps: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_INDEX_ROWS):
         self.changes = watermark_changes(steps).persist()
         row = self.changes.agg(F.count(F.lit(1)).alias("n"), F.min("at_ms").alias("at_min"),
                                F.max("at_ms").alias("at_max"), F.min("effective_ms").alias("wm_min"),
@@ -69,11 +69,11 @@ class WatermarkIndex:
         # Effective watermark holds on [at_ms, next_at_ms).
         self._at = RangeIndex(self.changes.select(
             F.col("at_ms").alias("lo"), F.col("next_at_ms").alias("hi"),
-            F.col("effective_ms").alias("value")), stats=(n, row["at_min"], row["at_max"]))
+            F.col("effective_ms").alias("value")), max_broadcast_rows, stats=(n, row["at_min"], row["at_max"]))
         # A threshold x in (prev, effective] is first reached at at_ms.
         self._reach = RangeIndex(self.changes.select(
             (F.col("prev_effective_ms") + 1).alias("lo"), (F.col("effective_ms") + 1).alias("hi"),
-            F.col("at_ms").alias("value")),
+            F.col("at_ms").alias("value")), max_broadcast_rows,
             stats=(n, row["wm_min"], None if row["wm_max"] is None else row["wm_max"] + 1))
 
     def watermark_at(self, df: DataFrame, time: str | Column, out: str = "watermark_ms") -> DataFrame:
