@@ -17,10 +17,10 @@ with its data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panewise.operators.scan import MAX_BROADCAST_INDEX_ROWS, RangeIndex, floor_div
+from panewise.operators.scan import MAX_BROADCAST_INDEX_ROWS, RangeIndex, floor_div, running_aggregate
 
 HOUR_MS = 3_600_000
 
@@ -34,27 +34,32 @@ def step_maxima(steps: DataFrame) -> DataFrame:
 def effective_watermarks(steps: DataFrame) -> DataFrame:
     """Per distinct step time: ``at_ms``, ``watermark_ms`` (greatest logged
     at that time) and ``effective_ms`` (running maximum; null before the
-    first estimate).
-
-    The watermark log has one row per step of processing time, so it grows
-    with the stream's duration, not with its data; it is scanned in one
-    ordered pass.
-    """
-    upto = Window.orderBy("at_ms").rowsBetween(Window.unboundedPreceding, 0)
-    return step_maxima(steps).withColumn("effective_ms", F.max("watermark_ms").over(upto))
+    first estimate).  The running maximum is a bucketed scan, so a long
+    watermark log is not ordered in one task."""
+    per_time = step_maxima(steps)
+    return running_aggregate(per_time, [], ["at_ms"], floor_div(F.col("at_ms"), HOUR_MS),
+                             "watermark_ms", "effective_ms", op="max")
 
 
 def watermark_changes(steps: DataFrame) -> DataFrame:
     """Change points of the effective watermark: ``at_ms`` where it first
     takes the value ``effective_ms``, the previous value and the next
-    change time."""
-    w = Window.orderBy("at_ms")
-    eff = effective_watermarks(steps)
-    changes = eff.withColumn("prev_effective_ms", F.lag("effective_ms").over(w)).filter(
-        F.col("effective_ms").isNotNull()
-        & (F.col("prev_effective_ms").isNull() | (F.col("effective_ms") > F.col("prev_effective_ms"))))
-    return changes.withColumn("next_at_ms", F.lead("at_ms").over(w)).select(
-        "effective_ms", "at_ms", "next_at_ms", "prev_effective_ms")
+    change time.
+
+    The effective watermark never decreases, so the previous value is the
+    running maximum of earlier values, and the next change time is the
+    least later change time (a running maximum of negated times, scanned
+    from the end)."""
+    eff = effective_watermarks(steps).filter(F.col("effective_ms").isNotNull())
+    changes = eff.groupBy("effective_ms").agg(F.min("at_ms").alias("at_ms"))
+    bucket = floor_div(F.col("at_ms"), HOUR_MS)
+    changes = running_aggregate(changes, [], ["at_ms"], bucket, "effective_ms", "prev_effective_ms",
+                                op="max", exclusive=True)
+    backwards = changes.withColumn("__neg_at", -F.col("at_ms"))
+    backwards = running_aggregate(backwards, [], ["__neg_at"], floor_div(F.col("__neg_at"), HOUR_MS),
+                                  "__neg_at", "__next_neg", op="max", exclusive=True)
+    return backwards.select("effective_ms", "at_ms", (-F.col("__next_neg")).alias("next_at_ms"),
+                            "prev_effective_ms")
 
 
 class WatermarkIndex:
@@ -93,8 +98,8 @@ def validate_watermarks(steps: DataFrame) -> DataFrame:
     pairs = steps.groupBy("at_ms", "watermark_ms").agg(F.count(F.lit(1)).alias("copies"))
     eff = effective_watermarks(steps).select("at_ms", "effective_ms")
     # Greatest watermark of strictly earlier step times.
-    before = Window.orderBy("at_ms").rowsBetween(Window.unboundedPreceding, -1)
-    prior = step_maxima(steps).select("at_ms", F.max("watermark_ms").over(before).alias("prior_ms"))
+    prior = running_aggregate(step_maxima(steps), [], ["at_ms"], floor_div(F.col("at_ms"), HOUR_MS),
+                              "watermark_ms", "prior_ms", op="max", exclusive=True).select("at_ms", "prior_ms")
     out = pairs.join(eff, "at_ms", "left").join(prior, "at_ms", "left")
     status = (F.when(F.col("watermark_ms").isNull(), "no_estimate")
               .when(F.col("watermark_ms") < F.col("prior_ms"), "regressed")
@@ -121,8 +126,9 @@ def watermark_stalls(steps: DataFrame, min_duration_ms: int = 60_000) -> DataFra
     eff = effective_watermarks(steps).filter(F.col("effective_ms").isNotNull())
     runs = eff.groupBy("effective_ms").agg(F.min("at_ms").alias("start_at_ms"),
                                            F.max("at_ms").alias("last_at_ms"))
-    w = Window.orderBy("start_at_ms")
-    runs = runs.withColumn("next_start", F.lead("start_at_ms").over(w))
+    runs = runs.withColumn("__neg", -F.col("start_at_ms"))
+    runs = running_aggregate(runs, [], ["__neg"], floor_div(F.col("__neg"), HOUR_MS), "__neg", "__next_neg",
+                             op="max", exclusive=True).withColumn("next_start", -F.col("__next_neg"))
     end = F.coalesce(F.col("next_start"), F.col("last_at_ms"))
     return (runs.select("start_at_ms", end.alias("end_at_ms"),
                         F.col("effective_ms").alias("watermark_ms"),
