@@ -171,13 +171,27 @@ def sorted_pane_times(members: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("event_ms")).alias("event_times"))
 
 
-def aggregate_panes(members: DataFrame) -> DataFrame:
-    return members.groupBy("key", "window_start_ms").agg(
-        F.count(F.lit(1)).alias("pane_size"),
-        F.count_distinct("type").alias("distinct_types"),
-        F.min("event_ms").alias("first_event_ms"),
-        F.max("event_ms").alias("last_event_ms"),
-        F.count(F.when(F.col("tagged_late"), 1)).alias("late_tagged"))
+def aggregate_panes(members: DataFrame, *aggs: F.Column) -> DataFrame:
+    """Run summary logic once per pane over its member events.
+
+    ``aggs`` are aggregate expressions (partially aggregated, JVM-side);
+    without them the summary is size, distinct types, event-time range and
+    producer-tagged members."""
+    if not aggs:
+        aggs = (F.count(F.lit(1)).alias("pane_size"),
+                F.count_distinct("type").alias("distinct_types"),
+                F.min("event_ms").alias("first_event_ms"),
+                F.max("event_ms").alias("last_event_ms"),
+                F.count(F.when(F.col("tagged_late"), 1)).alias("late_tagged"))
+    return members.groupBy("key", "window_start_ms").agg(*aggs)
+
+
+def apply_to_panes(members: DataFrame, fn, schema) -> DataFrame:
+    """Run a Python function once per pane: ``fn`` receives the pane's
+    member rows as a pandas DataFrame and returns a pandas DataFrame of
+    ``schema``.  Groups go to Python workers as Arrow batches; use
+    ``aggregate_panes`` when the logic is expressible as aggregates."""
+    return members.groupBy("key", "window_start_ms").applyInPandas(fn, schema)
 
 
 def backlog_watermark(clean: DataFrame) -> DataFrame:

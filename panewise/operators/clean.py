@@ -10,7 +10,7 @@ before the shuffle), never a window over the whole log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 EVENT_FIELDS = ["key", "type", "event_ms", "tagged_late"]
@@ -85,6 +85,16 @@ def keyed_events(arrivals: DataFrame) -> DataFrame:
         "event_ms", "arrival_ms", "log_offset")
 
 
+def observe_ingested(df: DataFrame, name: str = "ingested") -> tuple[DataFrame, Observation]:
+    """Pass rows through unchanged while counting them: the counts (rows
+    and rows with an event time) are read from the returned observation
+    once an action on the returned DataFrame has run."""
+    obs = Observation(name)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
+                          F.count(F.col("event_ms")).alias("rows_with_time"))
+    return observed, obs
+
+
 def count_ingested(arrivals: DataFrame) -> DataFrame:
     """Per raw key: deliveries, distinct events and distinct events with a
     time, before any windowing."""

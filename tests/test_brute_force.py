@@ -117,3 +117,34 @@ def test_report_run_audit_balances(spark, data_dir, tmp_path):
     audit = rj.run_windowed_report_run(spark, f"{data_dir}/sf0.001", out_root=str(tmp_path)).first()
     assert audit.n_before == audit.ingested and audit.lost == audit.ingested - audit.n_after
     assert audit.lost >= 0
+
+
+def test_user_logic_per_pane(spark, data_dir):
+    from pyspark.sql import types as T
+
+    from panewise.operators.analytics import aggregate_panes, apply_to_panes, on_time_members
+    from panewise.operators.lateness import with_fixed_window
+    root = f"{data_dir}/sf0.001"
+    members = on_time_members(with_fixed_window(clean_events(spark, root), watermark_index(spark, root),
+                                                100_000, 0))
+    sums = aggregate_panes(members, F.sum("type").alias("type_sum"), F.count(F.lit(1)).alias("n")).toPandas()
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("window_start_ms", T.LongType()),
+                           T.StructField("type_sum", T.LongType()), T.StructField("n", T.LongType())])
+
+    def summarize(pdf):
+        return pd.DataFrame({"key": [pdf.key.iloc[0]], "window_start_ms": [pdf.window_start_ms.iloc[0]],
+                             "type_sum": [int(pdf.type.sum())], "n": [len(pdf)]})
+
+    by_python = apply_to_panes(members.select("key", "window_start_ms", "type"), summarize, schema).toPandas()
+    assert canonical(sums[["key", "window_start_ms", "type_sum", "n"]]) == canonical(by_python)
+
+
+def test_observed_ingestion(spark, data_dir):
+    from panewise.operators.clean import observe_ingested
+    from panewise.sources.tables import read_arrivals
+    root = f"{data_dir}/odd"
+    df, obs = observe_ingested(read_arrivals(spark, root))
+    n = df.filter(F.col("event_ms").isNotNull()).count()
+    raw = pd.read_parquet(f"{root}/event_arrivals.parquet")
+    assert obs.get == {"rows": len(raw), "rows_with_time": int(raw.event_ms.notna().sum())}
+    assert n == int(raw.event_ms.notna().sum())
