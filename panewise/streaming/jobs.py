@@ -195,8 +195,8 @@ def read_late_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def session_pane_stream(stream: DataFrame, index: WatermarkIndex, policy,
                         horizon_ms: int = 30 * DAY_MS) -> DataFrame:
-    """Labelled panes of a session policy, emitted by a per-key stateful
-    operator as the stream's arrivals fire them.
+    """Labelled panes of a policy (session or fixed windows), emitted by a
+    per-key stateful operator as the stream's arrivals fire them.
 
     Admission and each event's close / expiry step come from stateless
     lookups of the watermark log.  Redeliveries are dropped by event id
@@ -210,9 +210,12 @@ def session_pane_stream(stream: DataFrame, index: WatermarkIndex, policy,
     gap, lateness = int(policy.size_ms), int(policy.allowed_lateness_ms)
     early, th = policy.early_delay_ms, policy.count_thresholds
     on_time, late = bool(policy.fires_on_time), bool(policy.fires_late)
+    fixed = policy.window_kind == "fixed"
     d = with_times(stream.filter(F.col("event_ms").isNotNull() | is_end_marker()))
-    d = index.first_reaching(d, F.col("event_ms") + gap, "close_at_ms")
-    d = index.first_reaching(d, F.col("event_ms") + gap + lateness, "expire_at_ms")
+    # An event's interval ends with its window (fixed) or gap (session).
+    end = window_start("event_ms", gap) + gap if fixed else F.col("event_ms") + gap
+    d = index.first_reaching(d, end, "close_at_ms")
+    d = index.first_reaching(d, end + lateness, "expire_at_ms")
     admitted = F.col("expire_at_ms").isNull() | (F.col("arrival_ms") < F.col("expire_at_ms"))
     d = d.filter(is_end_marker() | admitted)
     # The end marker stays in the stream (in a group of its own) so that it
@@ -223,7 +226,7 @@ def session_pane_stream(stream: DataFrame, index: WatermarkIndex, policy,
     pane_cols = [f.name for f in SESSION_PANE_SCHEMA.fields]
 
     def replay(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        r = SessionReplay(gap, early, th, on_time, late)
+        r = SessionReplay(gap, early, th, on_time, late, fixed)
         if state.exists:
             r.loads(state.get[0])
         if key[1]:
