@@ -97,12 +97,13 @@ def _remove(least: int):
                     at = a + n
                 texts.append(None if text is None else b"".join([*kept, text[at:]]).decode("utf-8", "replace"))
                 spans.append([{"start": a, "length": n} for a, n in runs])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(spans, kind)],
-                                             names=["doc_id", "text", "removed"])
+            others = {"rest": batch.column("rest")} if "rest" in batch.schema.names else {}
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string()), "removed": pa.array(spans, kind)} | others)
     return remove
 
 
-def remove_repeated_passages(docs: DataFrame, mask_bits: int = 5, least_bytes: int = 100) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, mask_bits: int = 5, least_bytes: int = 100, rest: bool = False) -> DataFrame:
     """Remove passages that already occurred in the corpus.
 
     A chunk ends on average every ``2 ** mask_bits`` bytes.  Of equal chunks
@@ -111,11 +112,13 @@ def remove_repeated_passages(docs: DataFrame, mask_bits: int = 5, least_bytes: i
     more, so common short phrases stay.
 
     Returns (doc_id, text: what is left, removed: spans of start and length
-    in UTF-8 bytes).  A null text stays null, a null id counts as the
-    greatest, other columns are ignored.  A document that only repeats others
-    is left with an empty text.
+    in UTF-8 bytes), and with ``rest`` a struct of all columns but the text.
+    A null text stays null, a null id counts as the greatest.  A document
+    that only repeats others is left with an empty text.
     """
-    texts = document_bytes(docs)
-    places = repeated_pieces(texts.mapInArrow(_cut_chunks(mask_bits), PIECES))
-    return with_places(texts, places).mapInArrow(
-        _remove(least_bytes), "doc_id long, text string, removed array<struct<start: long, length: long>>")
+    texts = document_bytes(docs, rest)
+    places = repeated_pieces(texts.select("doc_id", "text").mapInArrow(_cut_chunks(mask_bits), PIECES))
+    schema = "doc_id long, text string, removed array<struct<start: long, length: long>>"
+    if rest:
+        schema += f", rest {texts.schema['rest'].dataType.simpleString()}"
+    return with_places(texts, places).mapInArrow(_remove(least_bytes), schema)

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.llm.chunk_dedup import remove_repeated_passages
+from panewise.llm.decontaminate import find_leaks
+from panewise.llm.html_text import extract_text
+from panewise.llm.language import identify_languages, learn_languages
+from panewise.llm.packing import pack_documents
 from panewise.llm.simhash import near_duplicates
 from panewise.llm.suffix_dedup import remove_repeated_strings
 from panewise.llm.vector_dedup import near_vectors
+from panewise.llm.warc import archive_index
+from panewise.session import fresh_dir
 from panewise.sources.tables import table_path
 
 
@@ -37,3 +45,36 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return near_vectors(_table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(_table(spark, root, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold passages of the benchmark."""
+    return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def page_archive_index(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page in WARC files and list the archives' records."""
+    return archive_index(_table(spark, root, "pages"), fresh_dir(spark, "archives"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, root, "documents"), tokenizer_file())
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document.  A fifth of them, by a
+    checksum of the id, is held out of the training."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = learn_languages(docs.filter(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

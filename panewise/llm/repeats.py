@@ -91,13 +91,15 @@ def repeated_pieces(pieces: DataFrame, partial: bool = False) -> DataFrame:
 
 
 def with_places(docs: DataFrame, places: DataFrame, how: str = "left") -> DataFrame:
-    """(doc_id, text, starts, sizes): each document with its own places."""
+    """The documents, each with the starts and sizes of its own places."""
     own = (places.groupBy(F.col("doc_id").alias("place_doc"))
            .agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("places")))
     joined = docs.join(own, F.coalesce(docs["doc_id"], F.lit(2 ** 63 - 1)) == own["place_doc"], how)
-    return joined.select("doc_id", "text", F.col("places.start").alias("starts"), F.col("places.size").alias("sizes"))
+    return joined.select(*docs.columns, F.col("places.start").alias("starts"), F.col("places.size").alias("sizes"))
 
 
-def document_bytes(docs: DataFrame) -> DataFrame:
-    """(doc_id, text as UTF-8 bytes), the only columns the operators need."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+def document_bytes(docs: DataFrame, rest: bool = False) -> DataFrame:
+    """(doc_id, text as UTF-8 bytes), the only columns that the operators
+    need; with ``rest`` all columns follow but the text, as one struct."""
+    others = [F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")] if rest else []
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), *others)
