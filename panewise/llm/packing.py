@@ -23,25 +23,60 @@ from tokenizers import Tokenizer
 from panewise.session import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
-WORDS_KEPT = 400_000
-_tokenizers: dict[str, tuple[Tokenizer, dict[str, np.ndarray]]] = {}
+WORDS_KEPT = 600_000
+_tokenizers: dict[str, WordTokenizer] = {}
+
+
+class WordTokenizer:
+    """Token ids of white-space separated words, each encoded once.
+
+    The tokenizer drops white space, lowers case and marks the last token of
+    a word, so many words of letters can be encoded together and told apart
+    afterwards; a comma or full stop behind them is a word of its own.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) + len(words) > WORDS_KEPT:
+            self.known.clear()
+        stems, other = {}, {".", ","}
+        for word in words:
+            stem = (word[:-1] if word.endswith((".", ",")) else word).lower()
+            if stem.isalpha() and "\u03a3" not in word:  # a capital sigma's lower case depends on its neighbours
+                stems[word] = stem
+            else:
+                other.add(word)
+        other = list(other - self.known.keys())
+        for word, x in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = np.array(x.ids, dtype="<u4").tobytes()
+        new = list(set(stems.values()) - self.known.keys())
+        for at in range(0, len(new), 64):
+            part = new[at:at + 64]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *cuts], cuts))
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + (self.known[word[-1]] if word[-1] in ".," else b"")
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        words = set().union(*split)
+        if new := words - self.known.keys():
+            self.learn(new if len(self.known) + len(new) <= WORDS_KEPT else words)
+        for words in split:
+            yield np.frombuffer(b"".join([self.known[w] for w in words]), dtype="<u4")
 
 
 def _word_ids(path: str, texts: list[str]) -> Iterator[np.ndarray]:
-    """Token ids of each text.  The tokenizer drops white space and never
-    joins words across it, so words are encoded once and remembered."""
     if path not in _tokenizers:
-        _tokenizers[path] = Tokenizer.from_file(path), {}
-    tokenizer, known = _tokenizers[path]
-    split = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list({w for words in split for w in words if w not in known})
-    if len(known) + len(new) > WORDS_KEPT:
-        known.clear()
-        new = list({w for words in split for w in words})
-    for word, x in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(x.ids, dtype="<u4").tobytes()
-    for words in split:
-        yield np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4")
+        _tokenizers[path] = WordTokenizer(path)
+    return _tokenizers[path].encode(texts)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool) -> DataFrame:
