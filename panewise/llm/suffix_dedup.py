@@ -103,7 +103,7 @@ def _cut_suffixes(length: int):
                 grams = gram_hashes(np.frombuffer(batch.column("text")[r].as_py(), dtype=np.uint8))
                 starts, sizes = (np.asarray(batch.column(c)[r].values) for c in ("starts", "sizes"))
                 at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                parts.append((string_hashes(grams, at, length, _E), string_hashes(grams, at, length, _C),
+                parts.append((string_hashes(grams, at, length, _E), string_hashes(grams, at, length, _C) >> np.uint64(32),
                               np.full(len(at), ids[r]), at, np.ones(len(at), dtype=np.int32)))
             if parts:
                 yield pieces_batch(*(np.concatenate(x) for x in zip(*parts)))
