@@ -23,17 +23,20 @@ GEAR = np.random.default_rng(20_240_501).integers(0, 1 << 16, 256, dtype=np.uint
 LEAST_CHUNK = 12
 
 
-def chunk_ends(data: np.ndarray, mask_bits: int) -> np.ndarray:
-    """Positions after which a chunk ends, by the content before each.
+def chunk_ends(data: np.ndarray, begins: np.ndarray, mask_bits: int) -> np.ndarray:
+    """Positions at which chunks end, by the content before each.
 
     A cut closer than ``LEAST_CHUNK`` bytes to an earlier candidate is left
-    out, and no cut falls inside a UTF-8 character.
+    out, and so is one that would look at bytes before its document's start
+    (in ``begins``) or fall inside a UTF-8 character.
     """
     h = GEAR[data]
     for step in (1, 2, 4, 8):  # h(i) = sum of gear(i - k) << k over the last 16 bytes
         h[step:] = h[step:] + (h[:-step] << np.uint16(step))
     hit = h < np.uint16(1 << (16 - mask_bits))
     hit[:-1] &= (data[1:] & 0xC0) != 0x80
+    for step in range(15):
+        hit[(begins + step)[begins + step < len(hit)]] = False
     at = np.flatnonzero(hit)
     return at[np.diff(at, prepend=-LEAST_CHUNK) >= LEAST_CHUNK] + 1
 
@@ -44,7 +47,7 @@ def _cut_chunks(mask_bits: int):
             ids, parts = ids_of(batch), []
             for rows, data, ends in text_blocks(batch):
                 begins = np.concatenate([[0], ends[:-1]])
-                cuts = np.unique(np.concatenate([[0], chunk_ends(data, mask_bits), ends])) if len(data) else ends[:0]
+                cuts = np.unique(np.concatenate([[0], chunk_ends(data, begins, mask_bits), ends])) if len(data) else ends[:0]
                 if len(cuts) < 2:
                     continue
                 first, size = cuts[:-1], np.diff(cuts)
