@@ -150,8 +150,8 @@ def plan_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
 def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z", least_bytes: int = 1000,
                    records_per_file: int = 50_000) -> None:
-    """Write a WARC record for each page (page_id, url, html) to new files in
-    ``path``, at most ``records_per_file`` in each.
+    """Write a WARC record for each page (page_id, url, html) to new gzip
+    files in ``path``, at most ``records_per_file`` in each.
 
     A page whose payload equals that of a page with a larger id becomes a
     revisit record without payload, if the payload has ``least_bytes`` or
@@ -170,7 +170,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
         _field("X-Payload-Length", F.length("html").cast("string")),
         _field("Content-Length", F.length(block).cast("string")), F.lit("\r\n"))
     record = F.concat(head.cast("binary"), block).cast("string")
-    (planned.select(record.alias("value")).write.option("lineSep", "\r\n\r\n")
+    (planned.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
      .option("maxRecordsPerFile", records_per_file).text(path))
 
 
