@@ -10,10 +10,15 @@ ISO_MS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def utc_wall_clock(ms: str | Column) -> Column:
-    """The UTC wall-clock date-time (timestamp_ntz) of epoch milliseconds,
-    whatever the session time zone."""
+    """The UTC wall-clock date-time (timestamp_ntz) of epoch milliseconds.
+
+    It is counted from the epoch and never passes through the session's local
+    time, in which an hour repeats when daylight saving ends.
+    """
     c = F.col(ms) if isinstance(ms, str) else ms
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.timestamp_millis(c).cast("timestamp_ntz"))
+    zero = F.lit(0)
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(
+        zero, zero, zero, (c.cast("decimal(20,0)") / 1000).cast("decimal(18,6)"))
 
 
 def iso_utc(ms: str | Column) -> Column:

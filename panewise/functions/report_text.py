@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panewise.functions.labels import utc_wall_clock
+
 INTEGER = r"^[+-]?[0-9]+$"
 TIMINGS = ["EARLY", "ON_TIME", "LATE"]
 
@@ -58,6 +60,5 @@ def window_day(window: Column) -> Column:
     ts = F.try_to_timestamp(end, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
     ts = F.coalesce(ts, F.try_to_timestamp(end, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
     end_ms = F.unix_millis(ts) - 1
-    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                       F.timestamp_millis(end_ms).cast("timestamp_ntz")))
+    day = F.to_date(utc_wall_clock(end_ms))
     return F.when(iso, day)

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panewise.functions.labels import utc_wall_clock
 from panewise.operators.scan import floor_div, global_scan, running_aggregate
 from panewise.operators.watermark import WatermarkIndex
 from panewise.operators.windows import window_start
@@ -33,9 +34,14 @@ def hot_keys(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def normalize_key(c: str = "key") -> F.Column:
-    """Trim surrounding white space and lower-case letter by letter."""
+    """Trim surrounding white space and lower-case letter by letter.
+
+    ``lower`` maps whole strings: it turns a capital sigma at a word's end
+    into a final sigma and a dotted capital I into two characters, so these
+    two are mapped first.
+    """
     trimmed = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-    return F.lower(trimmed)
+    return F.lower(F.translate(trimmed, "\u03a3\u0130", "\u03c3i"))
 
 
 def key_variants(arrivals: DataFrame) -> DataFrame:
@@ -132,14 +138,14 @@ def order_events(first: DataFrame) -> DataFrame:
     d = running_aggregate(d, ["key"], order, nulls_first, [("__one", "position")])
     d = running_aggregate(d, ["key"], order, nulls_first, "event_ms", "__prev", op="max", exclusive=True)
     diff = F.col("event_ms") - F.col("__prev")
-    clamped = F.least(F.greatest(diff, F.lit(INT_MIN)), F.lit(INT_MAX)).cast("int")
+    # greatest and least skip nulls, so a missing difference must stay outside them.
+    clamped = F.when(diff.isNotNull(), F.least(F.greatest(diff, F.lit(INT_MIN)), F.lit(INT_MAX)).cast("int"))
     return d.select("key", "event_id", "event_ms", "position", clamped.alias("diff_ms"))
 
 
 def event_local_time(first: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each event's time as a wall-clock date-time in ``zone``."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit(zone),
-                              F.timestamp_millis(F.col("event_ms")).cast("timestamp_ntz"))
+    wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock("event_ms"))
     return first.select("event_id", "event_ms", wall.alias("local_time"))
 
 

@@ -290,7 +290,8 @@ def fixed_policy_panes(clean: DataFrame, index: WatermarkIndex, size_ms: int, la
             (F.col("arrival_rank") - F.col("arrivals_before_close"))
         parts.append(_pane(late, idx, F.col("arrival_ms"), PHASE_ARRIVAL, F.col("last_event_id"),
                            F.lit("LATE"), F.col("pane_size"), F.col("new_rows"), F.lit(False)))
-        emitted = F.col("total")
+        # A late arrival emits all there is; without one, what was pending at the close still is.
+        emitted = F.when(F.col("total") > F.col("before_close"), F.col("total")).otherwise(emitted)
     # The expiring step flushes whatever is still pending (unless the
     # on-time pane above already fired at that same step).
     closing = stats.filter((F.col("total") > emitted) & ~(F.col("has_on_time") & same_step))

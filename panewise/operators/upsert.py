@@ -19,8 +19,6 @@ data and never pass through the driver.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,20 +36,24 @@ SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.LongType()),
 BATCH_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
-def _versions(table_dir: str) -> list[int]:
-    if not os.path.isdir(table_dir):
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and a maker of its path objects."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    files, path = _file_system(spark, table_dir)
+    if not files.exists(path(table_dir)):
         return []
-    out = []
-    for d in os.listdir(table_dir):
-        if d.startswith("v") and os.path.exists(os.path.join(table_dir, d, "_DONE")):
-            out.append(int(d[1:]))
-    return sorted(out)
+    names = [s.getPath().getName() for s in files.listStatus(path(table_dir))]
+    return sorted(int(n[1:]) for n in names if n.startswith("v") and files.exists(path(f"{table_dir}/{n}/_DONE")))
 
 
 def read_window_totals(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
     """The latest complete version: totals, merged event ids, merged batch
     ids and its number (0 when the table is new)."""
-    vs = _versions(table_dir)
+    vs = _versions(spark, table_dir)
     if not vs:
         return (spark.createDataFrame([], TOTALS_SCHEMA), spark.createDataFrame([], SEEN_SCHEMA),
                 spark.createDataFrame([], BATCH_SCHEMA), 0)
@@ -80,9 +82,8 @@ def merge_window_totals(spark: SparkSession, table_dir: str, rows: DataFrame, ba
     seen.unionByName(new_events.select("event_id", F.col("arrival_ms").alias("first_arrival_ms"))) \
         .write.mode("overwrite").parquet(f"{target}/seen")
     batches.unionByName(new_batches).write.mode("overwrite").parquet(f"{target}/batches")
-    os.makedirs(target, exist_ok=True)
-    with open(f"{target}/_DONE", "w") as fh:
-        fh.write("")
+    files, path = _file_system(spark, table_dir)
+    files.create(path(f"{target}/_DONE")).close()
     return version + 1
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panewise.functions.labels import utc_wall_clock
 from panewise.operators import analytics, lateness, watermark
 from panewise.plans.common import (KEEP_LATE, TEN_DAYS_MS, clean_events, load_policy, policy_rows,
                                    watermark_index)
@@ -45,7 +46,7 @@ def run_window_loss_report(spark: SparkSession, root: str, out_dir: str | None =
     lost) is checked before returning."""
     report = lateness.window_loss(clean_events(spark, root), watermark_index(spark, root), 10_000, 0)
     path = out_dir or fresh_dir(spark, "window-loss-report")
-    day = F.to_date(F.timestamp_millis(F.col("window_start_ms")))
+    day = F.to_date(utc_wall_clock("window_start_ms"))
     report.withColumn("window_day", day).write.mode("overwrite").partitionBy("window_day").parquet(path)
     written = spark.read.parquet(path).drop("window_day")
     audit = written.agg(F.sum("ingested").alias("i"), F.sum("kept").alias("k"), F.sum("lost").alias("l")).first()

@@ -9,5 +9,6 @@ ordered AS (
     FROM firsts
 )
 SELECT key, event_id, event_ms, position,
-       CAST(least(greatest(event_ms - prev_ms, -2147483648), 2147483647) AS INTEGER) AS diff_ms
+       CASE WHEN event_ms - prev_ms IS NOT NULL
+            THEN CAST(least(greatest(event_ms - prev_ms, -2147483648), 2147483647) AS INTEGER) END AS diff_ms
 FROM ordered

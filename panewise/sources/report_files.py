@@ -19,12 +19,10 @@ def write_report_text(lines: DataFrame, out_dir: str) -> None:
     """Write ``lines`` (day, batch, firing_index, line) as text, one file per
     day and batch, lines sorted by firing index.
 
-    Rows are range-partitioned on (day, batch, firing_index) -- a batch is at
-    most a fixed number of lines, so partitions stay small -- and each
-    partition is sorted before the partitioned write, which then opens one
-    file per (day, batch) and task.
+    All lines of a (day, batch) go to one task, which opens one file for it; a
+    batch is at most a fixed number of lines, so no task grows with a day.
     """
-    (lines.repartitionByRange("day", "batch", "firing_index")
+    (lines.repartition("day", "batch")
      .sortWithinPartitions("day", "batch", "firing_index")
      .select(F.col("day").cast("string").alias("day"), "batch", "line")
      .write.mode("errorifexists").partitionBy("day", "batch").text(out_dir))
