@@ -1,22 +1,9 @@
-"""Structured Streaming forms of the windowed counts, the first-delivery
-stream, the late-arrival monitor and the live pane report.
+"""The live pane report of a policy as a Structured Streaming job.
 
-Two clocks meet here.  The stream's own watermark log decides admission:
-an event is dropped when the logged watermark at its arrival has passed its
-window end plus the allowed lateness.  That test needs only the row and a
-static lookup of the log, so it is stateless and gives the same answer
-whatever the micro-batch sizes.  Spark's event-time watermark only decides
-when state may be finalized and evicted; its delay is set to the allowed
-lateness plus the window size plus a safety margin, so it never drops a row
-the policy admits, and the end-of-input marker pushes it past every window.
-
-Because the first delivery of an event has the earliest arrival, its
-logged watermark is the lowest: an event is admitted exactly when any of
-its deliveries is.  Counting jobs therefore drop non-admitted deliveries
-first and then keep any one delivery per event id with Spark's native
-streaming de-duplication, keyed by (event_id, event_time) so the state is
-evicted by the event-time watermark.  Jobs that must output the first
-delivery itself keep a small per-event-id state instead.
+The stream's own watermark log decides admission: an event is dropped when
+the logged watermark at its arrival has passed its window end plus the
+allowed lateness.  Spark's watermark runs on arrival time and sets off the
+timers of open windows.
 """
 
 from __future__ import annotations
@@ -24,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,117 +23,12 @@ from panewise.operators.sessions import SESSION_PANE_SCHEMA, SessionReplay
 from panewise.streaming.sources import END_OF_INPUT_MS, is_end_marker, with_times
 
 DAY_MS = 86_400_000
-# Extra room between Spark's watermark and the policy's expiry: device
-# clocks run ahead and the logged watermark stalls.
-SAFETY_MARGIN_MS = DAY_MS
-
-FIRST_DELIVERY_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("type", T.IntegerType()),
-    T.StructField("event_ms", T.LongType()),
-    T.StructField("tagged_late", T.BooleanType()),
-    T.StructField("arrival_ms", T.LongType()),
-    T.StructField("log_offset", T.LongType()),
-])
 
 
 def _delay(ms: int) -> str:
     return f"{int(ms) // 1000} seconds"
 
 
-def admitted_fixed(stream: DataFrame, index: WatermarkIndex, size_ms: int, lateness_ms: int) -> DataFrame:
-    """Deliveries (with an event time) whose window has not expired when
-    they arrive, plus the end-of-input marker."""
-    timed = with_times(stream.filter(F.col("event_ms").isNotNull() | is_end_marker()))
-    d = timed.withColumn("window_start_ms", window_start("event_ms", size_ms))
-    d = index.watermark_at(d, "arrival_ms", "watermark_ms")
-    expired = F.col("watermark_ms") >= F.col("window_start_ms") + size_ms + lateness_ms
-    return d.filter(is_end_marker() | ~F.coalesce(expired, F.lit(False)))
-
-
-def fixed_window_counts_stream(stream: DataFrame, index: WatermarkIndex, size_ms: int,
-                               lateness_ms: int) -> DataFrame:
-    """Final per-key window counts, appended once Spark's watermark passes a
-    window (append mode: each window is written exactly once)."""
-    d = admitted_fixed(stream, index, size_ms, lateness_ms)
-    d = d.withWatermark("event_time", _delay(lateness_ms + size_ms + SAFETY_MARGIN_MS))
-    d = d.dropDuplicates(["event_id", "event_time"])
-    g = d.groupBy("key", F.window("event_time", f"{size_ms // 1000} seconds").alias("w")).agg(
-        F.count(F.col("event_id")).alias("events"))
-    return g.filter(F.col("events") > 0).select(
-        "key", F.unix_millis(F.col("w.start")).alias("window_start_ms"),
-        F.unix_millis(F.col("w.end")).alias("window_end_ms"), "events")
-
-
-def session_counts_stream(stream: DataFrame, index: WatermarkIndex, gap_ms: int,
-                          lateness_ms: int) -> DataFrame:
-    """Final per-key sessions (events < gap apart), each appended once it
-    is closed.  Admission tests each event's own interval before merging."""
-    timed = with_times(stream.filter(F.col("event_ms").isNotNull() | is_end_marker()))
-    d = index.watermark_at(timed, "arrival_ms", "watermark_ms")
-    expired = F.col("watermark_ms") >= F.col("event_ms") + gap_ms + lateness_ms
-    d = d.filter(is_end_marker() | ~F.coalesce(expired, F.lit(False)))
-    d = d.withWatermark("event_time", _delay(lateness_ms + gap_ms + SAFETY_MARGIN_MS))
-    d = d.dropDuplicates(["event_id", "event_time"])
-    # Spark merges rows exactly one gap apart; one microsecond less keeps
-    # intervals [t, t + gap) that only touch apart.
-    gap = f"{gap_ms * 1000 - 1} microseconds"
-    g = d.groupBy("key", F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.col("event_id")).alias("events"), F.max("event_ms").alias("__last_ms"))
-    return g.filter(F.col("events") > 0).select(
-        "key", F.unix_millis(F.col("s.start")).alias("session_start_ms"),
-        (F.col("__last_ms") + gap_ms).alias("session_end_ms"), "events")
-
-
-def first_delivery_stream(stream: DataFrame, horizon_ms: int = 30 * DAY_MS, buckets: int = 64) -> DataFrame:
-    """Each event id with an event time, passed on once at its first
-    delivery (least arrival, then least log offset) whatever the batch
-    sizes.
-
-    The state is kept per hash bucket of the event id (``buckets``, to be
-    raised with the id volume), holding the ids seen in the last
-    ``horizon_ms`` of arrival time -- the longest redelivery gap it protects
-    against -- so a micro-batch makes one Python call per bucket and
-    handles its rows with vectorized pandas operations.
-    """
-    out_cols = [f.name for f in FIRST_DELIVERY_SCHEMA.fields]
-
-    def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches))
-        rows = rows[rows["event_id"].notna()]
-        if state.exists:
-            seen_ids, seen_at = state.get
-            seen = pd.DataFrame({"event_id": list(seen_ids), "first_ms": list(seen_at)})
-        else:
-            seen = pd.DataFrame({"event_id": pd.Series([], dtype="int64"), "first_ms": pd.Series([], dtype="int64")})
-        if rows.empty:
-            return
-        firsts = rows.sort_values(["arrival_ms", "log_offset"], kind="mergesort").drop_duplicates("event_id")
-        new = firsts[~firsts["event_id"].isin(seen["event_id"])]
-        newest = int(rows["arrival_ms"].max())
-        kept = pd.concat([seen, pd.DataFrame({"event_id": new["event_id"], "first_ms": new["arrival_ms"]})])
-        kept = kept[kept["first_ms"] >= newest - horizon_ms]
-        state.update((kept["event_id"].astype("int64").tolist(), kept["first_ms"].astype("int64").tolist()))
-        state.setTimeoutTimestamp(newest + horizon_ms)
-        if not new.empty:
-            yield new[out_cols]
-
-    d = with_times(stream.filter(F.col("event_ms").isNotNull() | is_end_marker()))
-    d = d.withWatermark("arrival_time", "0 seconds")
-    # The end marker (bucket -1) only advances the arrival-time watermark.
-    bucket = F.when(is_end_marker(), F.lit(-1)).otherwise(F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
-    d = d.withColumn("__bucket", bucket.cast("long"))
-    state = T.StructType([T.StructField("event_ids", T.ArrayType(T.LongType())),
-                          T.StructField("first_ms", T.ArrayType(T.LongType()))])
-    return d.select("__bucket", "arrival_time", *out_cols).groupBy("__bucket") \
-        .applyInPandasWithState(first_delivery, FIRST_DELIVERY_SCHEMA, state, "append",
-                                GroupStateTimeout.EventTimeTimeout)
-
-
 def run_until_done(query: StreamingQuery, timeout_s: int = 900) -> None:
     """Process everything available, then stop the query."""
     try:
@@ -169,30 +51,6 @@ def append_to_parquet(df: DataFrame, out_dir: str, checkpoint_dir: str, trigger_
     return w.start(out_dir)
 
 
-def late_monitor_batches(first: DataFrame, index: WatermarkIndex, out_dir: str, checkpoint_dir: str,
-                         minute_ms: int = 60_000) -> StreamingQuery:
-    """Per micro-batch, count first deliveries per minute of arrival (all,
-    behind the logged watermark, producer-tagged) and write them under
-    ``out_dir/batch_id=<id>``.  A replayed batch overwrites its own folder,
-    so the output stays exactly once; totals are summed at read time."""
-    d = index.watermark_at(first, "arrival_ms", "watermark_ms")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        late = F.coalesce(F.col("event_ms") < F.col("watermark_ms"), F.lit(False))
-        counts = batch.groupBy((F.col("arrival_ms") - F.pmod("arrival_ms", F.lit(minute_ms))).alias("minute_start_ms")).agg(
-            F.count(F.lit(1)).alias("arrivals"), F.sum(late.cast("long")).alias("late"),
-            F.sum(F.col("tagged_late").cast("long")).alias("tagged"))
-        counts.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
-    return (d.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
-
-
-def read_late_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(out_dir).groupBy("minute_start_ms")
-            .agg(F.sum("arrivals").alias("arrivals"), F.sum("late").alias("late"), F.sum("tagged").alias("tagged")))
-
-
 def session_pane_stream(stream: DataFrame, index: WatermarkIndex, policy,
                         horizon_ms: int = 30 * DAY_MS) -> DataFrame:
     """Labelled panes of a policy (session or fixed windows), emitted by a
