@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panewise.operators import analytics, clean, windows
 from panewise.plans.common import clean_events
+from panewise.session import save_table
 from panewise.sources.tables import read_arrivals
 
 
@@ -19,13 +20,17 @@ def run_count_ingested(spark: SparkSession, root: str) -> DataFrame:
     return clean.count_ingested(read_arrivals(spark, root))
 
 
-def run_validate_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Rows that cannot enter windowing as they stand, with the reason."""
-    return clean.rejected_rows(read_arrivals(spark, root))
+def run_validate_arrivals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the clean events, and beside them the rows that cannot enter
+    windowing as they stand, with the reason; return the latter."""
+    arrivals = read_arrivals(spark, root)
+    save_table(clean.first_deliveries(arrivals), folder, "clean-events")
+    return save_table(clean.rejected_rows(arrivals), folder, "rejected-rows")
 
 
-def run_dedupe_redeliveries(spark: SparkSession, root: str) -> DataFrame:
-    return clean.dedupe_redeliveries(read_arrivals(spark, root))
+def run_dedupe_redeliveries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write each event once, with the number of its deliveries."""
+    return save_table(clean.dedupe_redeliveries(read_arrivals(spark, root)), folder, "events")
 
 
 def run_clock_skew_rows(spark: SparkSession, root: str) -> DataFrame:

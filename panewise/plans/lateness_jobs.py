@@ -10,7 +10,7 @@ from panewise.functions.labels import utc_wall_clock
 from panewise.operators import analytics, lateness, watermark
 from panewise.plans.common import (KEEP_LATE, TEN_DAYS_MS, clean_events, load_policy, policy_rows,
                                    watermark_index)
-from panewise.session import fresh_dir
+from panewise.session import fresh_dir, save_table
 from panewise.sources.tables import read_arrivals, read_watermarks
 
 LATENESS_SETTINGS_MS = [0, 60_000, 600_000, 3_600_000, 21_600_000, 86_400_000, 864_000_000]
@@ -81,18 +81,23 @@ def run_top_late_keys(spark: SparkSession, root: str) -> DataFrame:
     return lateness.top_late_keys(clean_events(spark, root), watermark_index(spark, root))
 
 
-def run_dropped_rows_dead_letter(spark: SparkSession, root: str) -> DataFrame:
+def run_dropped_rows_dead_letter(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the rows that no window counts to a table of their own."""
     arrivals = read_arrivals(spark, root)
     c = clean_events(spark, root)
-    return lateness.dead_letter_rows(arrivals, c, watermark_index(spark, root), 100_000, TEN_DAYS_MS)
+    dropped = lateness.dead_letter_rows(arrivals, c, watermark_index(spark, root), 100_000, TEN_DAYS_MS)
+    return save_table(dropped, folder, "dropped-rows")
 
 
 def run_pane_latency(spark: SparkSession, root: str) -> DataFrame:
     return analytics.pane_latency(clean_events(spark, root), watermark_index(spark, root))
 
 
-def run_validate_watermarks(spark: SparkSession, root: str) -> DataFrame:
-    return watermark.validate_watermarks(read_watermarks(spark, root))
+def run_validate_watermarks(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the effective watermark; return the check of each logged step."""
+    steps = read_watermarks(spark, root)
+    save_table(watermark.watermark_changes(steps), folder, "effective-watermark")
+    return watermark.validate_watermarks(steps)
 
 
 def run_watermark_lag_series(spark: SparkSession, root: str) -> DataFrame:

@@ -8,15 +8,15 @@ changes, so they are right whatever the order and size of the files.
 
 Nothing is dropped by a clock: whether an event counts is decided by the
 watermark log, read anew in each batch, and never by the greatest event time
-seen.  A batch writes folders of its own number and looks only at lower ones,
-so a batch that is repeated after a restart replaces what it wrote before.
+seen.  A batch looks only at the changes of lower ones, so a batch that is
+repeated after a restart adds the same rows again, which readers count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -71,12 +71,12 @@ def follow_deliveries(stream: DataFrame, folder: str, checkpoint: str,
             known = first_deliveries(known.filter((F.col("batch_id") < batch_id) & F.col("event_day").isin(days)))
             written = f"{folder}/changes/batch_id={batch_id}"
             (first_delivery_changes(firsts, known).withColumn("event_day", day)
-             .write.mode("overwrite").partitionBy("event_day").parquet(written))
+             .write.mode("append").partitionBy("event_day").parquet(written))
         finally:
             firsts.unpersist()
         if summarize:
-            changes = _changes(spark, folder).filter(F.col("batch_id") == batch_id)
-            summarize(changes).write.mode("overwrite").parquet(f"{folder}/totals/batch_id={batch_id}")
+            changes = _changes(spark, folder).filter(F.col("batch_id") == batch_id).distinct()
+            summarize(changes).write.mode("append").parquet(f"{folder}/totals/batch_id={batch_id}")
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -86,6 +86,10 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CHANGE_SCHEMA).parquet(f"{folder}/changes")
 
 
+def _totals(spark: SparkSession, folder: str, *keys: str) -> GroupedData:
+    return spark.read.parquet(f"{folder}/totals").dropDuplicates([*keys, "batch_id"]).groupBy(*keys)
+
+
 def read_first_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each event id once, at its first delivery so far."""
     return first_deliveries(_changes(spark, folder)).select(*DELIVERY_SCHEMA.fieldNames())
@@ -98,7 +102,7 @@ def window_count_changes(changes: DataFrame, index: WatermarkIndex, size_ms: int
 
 
 def read_window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.read.parquet(f"{folder}/totals").groupBy("key", "window_start_ms", "window_end_ms")
+    return (_totals(spark, folder, "key", "window_start_ms", "window_end_ms")
             .agg(F.sum("events").alias("events")).filter("events > 0"))
 
 
@@ -113,7 +117,7 @@ def minute_count_changes(changes: DataFrame, index: WatermarkIndex, minute_ms: i
 
 
 def read_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.read.parquet(f"{folder}/totals").groupBy("minute_start_ms")
+    return (_totals(spark, folder, "minute_start_ms")
             .agg(*[F.sum(c).alias(c) for c in ("arrivals", "late", "tagged")]).filter("arrivals > 0"))
 
 
