@@ -3,9 +3,9 @@
 The log holds repeated deliveries (same event, later arrival, new offset),
 replayed exact copies (same offset) and rows without an event time.  A clean
 event is the first delivery of an event id -- least ``arrival_ms``, then
-least ``log_offset`` -- among rows that have an event time.  Selecting it is
-one hash aggregation on ``event_id`` (partial aggregation merges copies
-before the shuffle), never a window over the whole log.
+least ``log_offset`` -- among rows that have an event time.  Selecting it
+takes one shuffle on ``event_id`` and one sort, and reads only the columns that
+the caller goes on to use.
 """
 
 from __future__ import annotations
@@ -25,16 +25,15 @@ def first_deliveries(arrivals: DataFrame, with_deliveries: bool = False,
     unless ``include_missing_time``.
     """
     rows = arrivals if include_missing_time else arrivals.filter(F.col("event_ms").isNotNull())
-    first = F.min(F.struct("arrival_ms", "log_offset", *EVENT_FIELDS)).alias("__first")
-    aggs = [first]
-    if with_deliveries:
-        aggs.append(F.count(F.lit(1)).alias("deliveries"))
-    g = rows.groupBy("event_id").agg(*aggs)
-    cols = ["event_id"] + [F.col(f"__first.{c}").alias(c) for c in EVENT_FIELDS] + \
-        [F.col("__first.arrival_ms").alias("arrival_ms"), F.col("__first.log_offset").alias("log_offset")]
+    columns = ["event_id", *EVENT_FIELDS, "arrival_ms", "log_offset"]
+    event = Window.partitionBy("event_id")
+    # Nothing comes before the first delivery.  (A row number would be cut before the shuffle, at a second sort.)
+    earlier = F.lag(F.lit(1)).over(event.orderBy("arrival_ms", "log_offset"))
+    ranked = rows.select(*columns, earlier.alias("__earlier"))
     if with_deliveries:
-        cols.append("deliveries")
-    return g.select(*cols)
+        ranked = ranked.withColumn("deliveries", F.count(F.lit(1)).over(event))
+        columns.append("deliveries")
+    return ranked.filter(F.col("__earlier").isNull()).select(*columns)
 
 
 def dedupe_redeliveries(arrivals: DataFrame) -> DataFrame:

@@ -67,10 +67,11 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     column that never decreases along it (e.g. a time divided by a bucket
     width).  With ``exclusive`` the current row is not included.
 
-    The rows are shuffled once, on (keys, bucket); the running value inside
-    a bucket and the bucket's total come from that one partitioning.  The
-    totals (one row per bucket) are prefix-scanned per group and joined
-    back, so a group is spread over as many tasks as it has buckets.
+    The rows are shuffled once, on (keys, bucket) packed into one column,
+    which is never null itself and so serves the scan and the join alike.
+    Bucket totals are summed before their shuffle, prefix-scanned per group
+    and joined back, so a group is spread over as many tasks as it has
+    buckets.
     """
     keys = list(keys)
     pairs = [(value, out)] if out is not None else list(value)
@@ -78,20 +79,18 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     b = df.withColumn("__bucket", bucket)
     for i, (v, _) in enumerate(pairs):
         b = b.withColumn(f"__value{i}", col(v))
-    part = Window.partitionBy(*keys, "__bucket")
-    upto = -1 if exclusive else 0
-    inner = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    totals = b.groupBy(*keys, "__bucket").agg(*[agg(f"__value{i}").alias(f"__t{i}") for i in range(len(pairs))])
+    part = F.struct(*keys, "__bucket")
+    inner = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    b = b.withColumn("__part", part).drop("__bucket")
     for i in range(len(pairs)):
-        b = b.withColumn(f"__inner{i}", agg(f"__value{i}").over(inner)) \
-             .withColumn(f"__total{i}", agg(f"__value{i}").over(part))
-    totals = b.groupBy(*keys, "__bucket").agg(*[F.max(f"__total{i}").alias(f"__t{i}")
-                                               for i in range(len(pairs))])
+        b = b.withColumn(f"__inner{i}", agg(f"__value{i}").over(inner))
     prior = (Window.partitionBy(*keys) if keys else Window).orderBy("__bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, "__bucket", *[
+    carry = totals.select(part.alias("__part"), *[
         agg(f"__t{i}").over(prior).alias(f"__carry{i}") for i in range(len(pairs))])
-    j = null_safe_join(b, carry, keys + ["__bucket"], "inner")
-    drop = ["__bucket"]
+    j = b.join(carry, "__part")
+    drop = ["__part"]
     for i, (_, o) in enumerate(pairs):
         c, n = F.col(f"__carry{i}"), F.col(f"__inner{i}")
         if op == "sum":
@@ -99,7 +98,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str |
         else:
             result = F.greatest(c, n)
         j = j.withColumn(o, result)
-        drop += [f"__value{i}", f"__carry{i}", f"__inner{i}", f"__total{i}"]
+        drop += [f"__value{i}", f"__carry{i}", f"__inner{i}"]
     return j.drop(*drop)
 
 

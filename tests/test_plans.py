@@ -4,6 +4,7 @@ only the columns it needs from the event log."""
 from panewise.operators.clean import first_deliveries
 from panewise.operators.lateness import late_loss_audit
 from panewise.operators.panes import window_arrivals
+from panewise.operators.scan import running_aggregate
 from panewise.plans import pane_jobs as pj
 from panewise.plans.common import watermark_index
 from panewise.sources.tables import read_arrivals
@@ -39,3 +40,21 @@ def test_event_scan_prunes_payload(spark, data_dir):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "event_id" in line]
     assert scans and all("payload" not in s for s in scans)
     assert all("IsNotNull(event_ms)" in s for s in scans)
+
+
+def test_first_deliveries_take_one_shuffle_and_one_sort(spark, data_dir):
+    plan = _plan(first_deliveries(read_arrivals(spark, f"{data_dir}/sf0.001"), with_deliveries=True))
+    assert plan.count("Exchange ") == plan.count("Sort [") == 1, plan
+    narrow = _plan(first_deliveries(read_arrivals(spark, f"{data_dir}/sf0.001")).select("event_id"))
+    assert "tagged_late" not in narrow
+
+
+def test_an_ordered_scan_shuffles_its_rows_once(spark, data_dir):
+    rows = read_arrivals(spark, f"{data_dir}/sf0.001").select("key", "arrival_ms", "log_offset", "payload")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(running_aggregate(rows, ["key"], ["arrival_ms", "log_offset"], (rows.arrival_ms / 1000).cast("long"), "log_offset", "x"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The rows and the carries of their buckets are each dealt out once for the join; the totals take two small shuffles.
+    assert plan.count("Exchange hashpartitioning(__part") == 2 and plan.count("Exchange ") == 4, plan
