@@ -19,6 +19,8 @@ data and never pass through the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,12 +44,14 @@ def _file_system(spark: SparkSession, path: str):
     return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Number and folder of each complete version, in order."""
     files, path = _file_system(spark, table_dir)
     if not files.exists(path(table_dir)):
         return []
     names = [s.getPath().getName() for s in files.listStatus(path(table_dir))]
-    return sorted(int(n[1:]) for n in names if n.startswith("v") and files.exists(path(f"{table_dir}/{n}/_DONE")))
+    return sorted((int(n[1:].split("-")[0]), f"{table_dir}/{n}") for n in names
+                  if n.startswith("v") and files.exists(path(f"{table_dir}/{n}/_DONE")))
 
 
 def read_window_totals(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
@@ -57,10 +61,10 @@ def read_window_totals(spark: SparkSession, table_dir: str) -> tuple[DataFrame,
     if not vs:
         return (spark.createDataFrame([], TOTALS_SCHEMA), spark.createDataFrame([], SEEN_SCHEMA),
                 spark.createDataFrame([], BATCH_SCHEMA), 0)
-    base = f"{table_dir}/v{vs[-1]}"
+    version, base = vs[-1]
     return (spark.read.schema(TOTALS_SCHEMA).parquet(f"{base}/totals"),
             spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen"),
-            spark.read.schema(BATCH_SCHEMA).parquet(f"{base}/batches"), vs[-1])
+            spark.read.schema(BATCH_SCHEMA).parquet(f"{base}/batches"), version)
 
 
 def merge_window_totals(spark: SparkSession, table_dir: str, rows: DataFrame, batch_of: str,
@@ -77,11 +81,12 @@ def merge_window_totals(spark: SparkSession, table_dir: str, rows: DataFrame, ba
     add = admitted.groupBy("key", "window_start_ms").agg(
         F.count(F.lit(1)).alias("n"), F.min("arrival_ms").alias("lo"), F.max("arrival_ms").alias("hi"))
     merged = _full_merge(totals, add)
-    target = f"{table_dir}/v{version + 1}"
-    merged.write.mode("overwrite").parquet(f"{target}/totals")
+    # A name of its own: what a failed merge left behind stays untouched.
+    target = f"{table_dir}/v{version + 1}-{os.urandom(4).hex()}"
+    merged.write.parquet(f"{target}/totals")
     seen.unionByName(new_events.select("event_id", F.col("arrival_ms").alias("first_arrival_ms"))) \
-        .write.mode("overwrite").parquet(f"{target}/seen")
-    batches.unionByName(new_batches).write.mode("overwrite").parquet(f"{target}/batches")
+        .write.parquet(f"{target}/seen")
+    batches.unionByName(new_batches).write.parquet(f"{target}/batches")
     files, path = _file_system(spark, table_dir)
     files.create(path(f"{target}/_DONE")).close()
     return version + 1

@@ -38,17 +38,16 @@ def run_lost_event_list(spark: SparkSession, root: str) -> DataFrame:
     return lateness.lost_events(clean_events(spark, root), watermark_index(spark, root), 10_000, 0)
 
 
-def run_window_loss_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def run_window_loss_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """End-to-end batch job: 10 s windows without lateness, events kept and
     lost per key and window.  The result is written as a table partitioned
-    by the UTC day of the window start (to ``out_dir``, or a new folder under
-    the checkpoint root) and read back; the overall audit (ingested = kept +
-    lost) is checked before returning."""
+    by the UTC day of the window start, the rows without an event time as one
+    of their own; the overall audit (ingested = kept + lost) is checked before
+    returning."""
+    save_table(read_arrivals(spark, root).filter("event_ms IS NULL"), folder, "rows-without-time")
     report = lateness.window_loss(clean_events(spark, root), watermark_index(spark, root), 10_000, 0)
-    path = out_dir or fresh_dir(spark, "window-loss-report")
     day = F.to_date(utc_wall_clock("window_start_ms"))
-    report.withColumn("window_day", day).write.mode("overwrite").partitionBy("window_day").parquet(path)
-    written = spark.read.parquet(path).drop("window_day")
+    written = save_table(report.withColumn("window_day", day), folder, "window-loss", "window_day")
     audit = written.agg(F.sum("ingested").alias("i"), F.sum("kept").alias("k"), F.sum("lost").alias("l")).first()
     if audit["i"] is not None and audit["i"] != audit["k"] + audit["l"]:
         raise AssertionError("window loss audit: ingested != kept + lost")

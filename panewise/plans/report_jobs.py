@@ -12,7 +12,7 @@ from panewise.operators import report_runs
 from panewise.operators.scan import running_aggregate
 from panewise.plans.common import KEEP_LATE, SESSION_STAGED_COUNT, clean_events
 from panewise.plans.pane_jobs import policy_report
-from panewise.session import fresh_dir
+from panewise.session import fresh_dir, save_table
 from panewise.sources.report_files import read_report_text, write_report_text
 from panewise.sources.tables import read_report_lines
 
@@ -23,19 +23,19 @@ def run_read_latest_report(spark: SparkSession, root: str) -> DataFrame:
     return report_runs.latest_report_lines(read_report_lines(spark, root))
 
 
-def run_parse_report_lines(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Classify every report line; malformed lines are also written to a
-    quarantine table when ``quarantine_dir`` is given."""
-    parsed = report_runs.parse_report_lines(read_report_lines(spark, root))
-    if quarantine_dir:
-        parsed.filter(F.col("status") == "malformed").write.mode("overwrite").parquet(quarantine_dir)
-    return parsed
+def run_parse_report_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Classify every report line; write the malformed ones to a table of
+    their own."""
+    lines = report_runs.classify_lines(read_report_lines(spark, root))
+    save_table(lines.filter("status = 'malformed'").select("run_dir", "file_name", "line_no", "line"), folder, "malformed-lines")
+    return report_runs.parse_report_lines(read_report_lines(spark, root))
 
 
-def run_inspect_latest_report(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+def run_inspect_latest_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The rows of each run's newest report; its malformed lines are written
+    to a table of their own."""
     valid, malformed = report_runs.inspect_latest_report(read_report_lines(spark, root))
-    if quarantine_dir:
-        malformed.write.mode("overwrite").parquet(quarantine_dir)
+    save_table(malformed, folder, "malformed-latest-lines")
     return valid
 
 

@@ -80,11 +80,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def save_table(df: DataFrame, folder: str | None, name: str) -> DataFrame:
-    """Write ``df`` as the table ``name`` of ``folder`` (without one, under the
-    checkpoint root) and read it back.  A table that is already there stays as
-    it is, so a job can be run again; new input takes a new folder."""
-    if folder is None:
-        return materialize(df, name)
-    df.write.mode("ignore").parquet(f"{folder}/{name}")
-    return df.sparkSession.read.parquet(f"{folder}/{name}")
+def save_table(df: DataFrame, folder: str | None, name: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as the table ``name`` of ``folder`` (without one, of a new
+    folder under the checkpoint root) and read it back.  A table that is
+    already there stays as it is, so a job can be run again; new input takes a
+    new folder."""
+    path = f"{folder or fresh_dir(df.sparkSession, name)}/{name}"
+    df.write.mode("ignore").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -25,7 +25,6 @@ from panewise.operators.clean import first_deliveries
 from panewise.operators.lateness import with_fixed_window
 from panewise.operators.watermark import WatermarkIndex
 from panewise.operators.windows import final_sessions
-from panewise.streaming.sources import is_end_marker
 
 DAY_MS = 86_400_000
 
@@ -64,7 +63,7 @@ def follow_deliveries(stream: DataFrame, folder: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         day = F.floor(F.col("event_ms") / DAY_MS)
-        firsts = first_deliveries(batch.filter(~is_end_marker())).persist()
+        firsts = first_deliveries(batch.filter("event_id IS NOT NULL")).persist()
         try:
             days = [r[0] for r in firsts.select(day).distinct().collect()]
             known = spark.createDataFrame([], CHANGE_SCHEMA) if batch_id == 0 else _changes(spark, folder)

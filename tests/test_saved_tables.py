@@ -2,13 +2,16 @@
 
 from panewise.plans import event_jobs as ev
 from panewise.plans import lateness_jobs as lj
+from panewise.plans import report_jobs as rj
 from tests.helpers import canonical
 
 
 def test_written_tables_hold_every_row_and_survive_a_rerun(spark, data_dir, tmp_path):
     root, folder = f"{data_dir}/odd", str(tmp_path)
-    jobs = [ev.run_validate_arrivals, ev.run_dedupe_redeliveries, lj.run_dropped_rows_dead_letter, lj.run_validate_watermarks]
-    names = ["clean-events", "rejected-rows", "events", "dropped-rows", "effective-watermark"]
+    jobs = [ev.run_validate_arrivals, ev.run_dedupe_redeliveries, lj.run_dropped_rows_dead_letter, lj.run_validate_watermarks,
+            lj.run_window_loss_report, rj.run_parse_report_lines, rj.run_inspect_latest_report]
+    names = ["clean-events", "rejected-rows", "events", "dropped-rows", "effective-watermark", "rows-without-time",
+             "window-loss", "malformed-lines", "malformed-latest-lines"]
     seen = []
     for _ in range(2):
         for job in jobs:
