@@ -282,14 +282,17 @@ def fixed_policy_panes(clean: DataFrame, index: WatermarkIndex, size_ms: int, la
     if fires_on_time:
         emitted = F.when(F.col("has_on_time"), F.col("before_close")).otherwise(emitted)
     if fires_late:
-        window_info = stats.select("key", "window_start_ms", "n_early", "has_on_time",
+        window_info = stats.select("key", "window_start_ms", "n_early", "last_early", "has_on_time",
                                    "arrivals_before_close")
         late = acc.filter(F.col("close_at_ms").isNotNull() & (F.col("arrival_ms") >= F.col("close_at_ms")))
         late = null_safe_join(late, window_info, WINDOW_KEYS)
         idx = F.col("n_early") + F.col("has_on_time").cast("int") + \
             (F.col("arrival_rank") - F.col("arrivals_before_close"))
+        # Without an on-time pane, the first late one also brings what was pending at the close.
+        first = ~F.col("has_on_time") & (F.col("arrival_rank") == F.col("arrivals_before_close") + 1)
+        new = F.when(first, F.col("pane_size") - F.col("last_early")).otherwise(F.col("new_rows"))
         parts.append(_pane(late, idx, F.col("arrival_ms"), PHASE_ARRIVAL, F.col("last_event_id"),
-                           F.lit("LATE"), F.col("pane_size"), F.col("new_rows"), F.lit(False)))
+                           F.lit("LATE"), F.col("pane_size"), new, F.lit(False)))
         # A late arrival emits all there is; without one, what was pending at the close still is.
         emitted = F.when(F.col("total") > F.col("before_close"), F.col("total")).otherwise(emitted)
     # The expiring step flushes whatever is still pending (unless the

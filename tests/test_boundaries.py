@@ -140,3 +140,17 @@ def test_session_panes_do_not_depend_on_arrow_batch_size(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert canonical(whole) == canonical(pieces)
+
+
+@pytest.mark.parametrize("early", [None, 3 * S])
+@pytest.mark.parametrize("on_time", [False, True])
+@pytest.mark.parametrize("late", [False, True])
+def test_every_admitted_event_is_in_a_pane(spark, early, on_time, late):
+    # Window 0 has events before and after its close at 12 s, window 10 only before, window 20 only after.
+    c = first_deliveries(events(spark, [(1, 1, 2), (2, 2, 9), (3, 3, 15), (4, 11, 13), (5, 21, 45)]))
+    idx = WatermarkIndex(steps(spark, [(12, 10), (30, 20), (40, 30)]))
+    panes = fixed_policy_panes(c, idx, 10 * S, 100 * S, early_delay_ms=early, fires_on_time=on_time, fires_late=late).collect()
+    for start, total in ((0, 3), (10 * S, 1), (20 * S, 1)):
+        of_window = sorted((p for p in panes if p.window_start_ms == start), key=lambda p: p.pane_index)
+        assert [p.pane_index for p in of_window] == list(range(1, len(of_window) + 1))
+        assert sum(p.new_rows for p in of_window) == of_window[-1].pane_size == total
