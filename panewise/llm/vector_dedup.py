@@ -1,13 +1,16 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Each tree splits the vectors again and again along random directions, near
-the median, and sends those close to the split both ways.  Near vectors
-therefore share a leaf in nearly every tree.  All pairs inside a leaf are
-compared exactly; what the trees find is united.
+Each tree splits the vectors again and again along random directions and sends
+those close to a split both ways.  How close follows from the distance at which
+vectors still link, so near vectors share a leaf in nearly every tree, however
+densely they lie.  Where a split would send too many both ways, the leaf stays
+large and is compared block by block.  All pairs inside a leaf are compared
+exactly; what the trees find is united.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,50 +24,72 @@ from panewise.llm.groups import map_groups
 from panewise.session import materialize
 
 ROWS_AT_ONCE = 512
+#: Random directions that the nodes of a tree choose from.
+DIRECTIONS = 24
 
 
 @dataclass
 class Tree:
-    """Directions by level; for node n (children 2n + 1, 2n + 2) the range of
-    projections that goes both ways, or NaN at a leaf."""
+    """For each node the direction that it splits along (-1 at a leaf), the
+    range of projections that goes both ways, and its first child; the second
+    follows it."""
 
     directions: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    axis: list[int]
+    low: list[float]
+    high: list[float]
+    child: list[int]
 
     def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf) of each vector, once for every leaf it reaches."""
         along = unit @ self.directions[:, :unit.shape[1]].T
-        work, rows, leaves = [(0, 0, np.arange(len(unit)))], [], []
+        work, rows, leaves = [(0, np.arange(len(unit)))], [], []
         while work:
-            node, level, at = work.pop()
-            if not len(at):
-                continue
-            if node >= len(self.low) or np.isnan(self.low[node]):
+            node, at = work.pop()
+            if self.axis[node] < 0:
                 rows.append(at)
                 leaves.append(np.full(len(at), node))
-                continue
-            p = along[at, level]
-            work.append((2 * node + 1, level + 1, at[p <= self.high[node]]))
-            work.append((2 * node + 2, level + 1, at[p >= self.low[node]]))
+            elif len(at):
+                p = along[at, self.axis[node]]
+                work.append((self.child[node], at[p <= self.high[node]]))
+                work.append((self.child[node] + 1, at[p >= self.low[node]]))
         return np.concatenate(rows), np.concatenate(leaves)
 
 
-def plant(sample: np.ndarray, depth: int, spill: float, rng: np.random.Generator) -> Tree:
-    directions = rng.standard_normal((max(depth, 1), sample.shape[1]))
-    low = np.full(2 ** depth - 1, np.nan)
-    high = low.copy()
+def _best_split(along: np.ndarray, band: float) -> tuple[int, float] | None:
+    """The direction and place that leave the fewest pairs to compare, if any
+    place sends at most a quarter of the rows both ways."""
+    n, best, found = len(along), np.inf, None
+    for axis, p in enumerate(np.sort(along, axis=0).T):
+        places = p[(n * np.linspace(0.1, 0.9, 17)).astype(int)]
+        left = np.searchsorted(p, places + band / 2, side="right") / n
+        right = 1 - np.searchsorted(p, places - band / 2, side="left") / n
+        pairs = np.where((left + right <= 1.25) & (np.maximum(left, right) <= 0.95), left ** 2 + right ** 2, np.inf)
+        if pairs.min() < best:
+            best, found = pairs.min(), (axis, float(places[pairs.argmin()]))
+    return found
+
+
+def plant(sample: np.ndarray, least: float, distance: float, rng: np.random.Generator) -> Tree:
+    """Split the sample until a node holds at most ``least`` of its rows.
+
+    Along a standard normal direction, vectors ``distance`` apart differ by
+    that much on average (root mean square), so a band of this width rarely
+    parts them."""
+    directions = rng.standard_normal((DIRECTIONS, sample.shape[1]))
     along = sample @ directions.T
-    parts = {0: np.arange(len(sample))}
-    for node in range(len(low)):
-        at = parts.pop(node, None)
-        if at is None or len(at) < 16:
-            continue
-        level = (node + 1).bit_length() - 1
-        p = along[at, level]
-        low[node], high[node] = np.quantile(p, [0.5 - spill, 0.5 + spill])
-        parts[2 * node + 1], parts[2 * node + 2] = at[p <= high[node]], at[p >= low[node]]
-    return Tree(directions, low, high)
+    tree, parts = Tree(directions, [], [], [], []), [np.arange(len(sample))]
+    for at in parts:  # grows while nodes are split
+        split = _best_split(along[at], distance) if len(at) > max(least, 16) else None
+        axis, place = split or (-1, 0.0)
+        tree.axis.append(axis)
+        tree.low.append(place - distance / 2)
+        tree.high.append(place + distance / 2)
+        tree.child.append(len(parts))
+        if split:
+            p = along[at, axis]
+            parts += [at[p <= tree.high[-1]], at[p >= tree.low[-1]]]
+    return tree
 
 
 def _unit(vectors: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
@@ -74,9 +99,30 @@ def _unit(vectors: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _joining_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) links with the same components as all true cells.  Dense
+    groups are taken out as a whole, so that their cells are never listed."""
+    rows, columns = [], []
+    while np.count_nonzero(near) > 16 * sum(near.shape):
+        row = near.sum(axis=1).argmax()
+        across, size = near[row], 0
+        while size != (size := np.count_nonzero(across)):
+            down = near[:, across].any(axis=1)
+            across = near[down].any(axis=0)
+        i, j = np.flatnonzero(down), np.flatnonzero(across)
+        rows += [i, np.full(len(j), i[0])]
+        columns += [np.full(len(i), j[0]), j]
+        rows.append(i[:1])
+        columns.append(j[:1])
+        near = near & ~down[:, None]
+    i, j = np.nonzero(near)
+    return np.concatenate([*rows, i]), np.concatenate([*columns, j])
+
+
 def _leaf_links(threshold: float):
-    """Compare all pairs of a leaf.  A pair counts only in the first of the
-    leaves that both vectors reach, so the counts of all leaves add up."""
+    """Compare all pairs of a leaf, or of two blocks of a large one.  A pair
+    counts only in the first of the leaves that both vectors reach, so the
+    counts of all leaves add up."""
     def compare(group: pa.Table) -> pa.RecordBatch:
         n, leaf = len(group), group.column("leaf")[0].as_py()
         unit = _unit(group.column("embedding"), group.column("size")[0].as_py())
@@ -84,17 +130,43 @@ def _leaf_links(threshold: float):
         paths = group.column("leaves").combine_chunks()
         owner = np.repeat(np.arange(n), np.diff(paths.offsets.to_numpy()))
         earlier = paths.flatten().to_numpy()
+        rows = np.argsort(earlier[np.searchsorted(owner, np.arange(n))], kind="stable")  # those with leaves in common together
         owner, earlier = owner[earlier < leaf], earlier[earlier < leaf]
         names, column = np.unique(earlier, return_inverse=True)
-        reached = np.zeros((n, len(names)), dtype=np.float32)
-        reached[owner, column] = 1
-        counts, links = np.zeros(n, dtype=np.int64), []
-        for at in range(0, n, ROWS_AT_ONCE):
-            near = unit[at:at + ROWS_AT_ONCE] @ unit.T >= threshold
-            near[np.arange(len(near)), np.arange(at, at + len(near))] = False
-            links.append(spanning_links(*(x + [at, 0][k] for k, x in enumerate(np.nonzero(near))), n))
-            near &= reached[at:at + ROWS_AT_ONCE] @ reached.T == 0
-            counts[at:at + ROWS_AT_ONCE] = near @ copies
+
+        def reached(at: np.ndarray, among: np.ndarray) -> np.ndarray:
+            row, place = np.full(n, -1), np.full(len(names), -1)
+            row[at], place[among] = np.arange(len(at)), np.arange(len(among))
+            some = (row[owner] >= 0) & (place[column] >= 0)
+            out = np.zeros((len(at), len(among)), dtype=np.float32)
+            out[row[owner[some]], place[column[some]]] = 1
+            return out
+
+        part = group.column("part").to_numpy()
+        two_blocks = part[0] != group.column("other")[0].as_py()
+        left, right = (rows[part[rows] == part.min()], rows[part[rows] != part.min()]) if two_blocks else (rows, rows)
+        counts, links = np.zeros(n, dtype=np.int64), [(rows[:0], rows[:0])]
+        for at in range(0, len(left), ROWS_AT_ONCE):
+            i = left[at:at + ROWS_AT_ONCE]
+            mine = np.zeros(n, dtype=bool)
+            mine[i] = True
+            among = np.unique(column[mine[owner]])
+            paths_i = reached(i, among)
+            met = np.zeros(len(names), dtype=bool)  # leaves that all of these rows reach: who is there was compared there
+            met[among[paths_i.all(axis=0)]] = True
+            done = np.zeros(n, dtype=bool)
+            done[owner[met[column]]] = True
+            j = right[~done[right]]
+            near = unit[i] @ unit[j].T >= threshold
+            near &= i[:, None] != j
+            some = near.any(axis=0)
+            j, near = j[some], near[:, some]
+            near &= paths_i @ reached(j, among).T == 0
+            a, b = _joining_links(near)
+            links.append(spanning_links(i[a], j[b], n))
+            counts[i] += near @ copies[j]
+            if two_blocks:
+                counts[j] += copies[i] @ near
         a, b = spanning_links(*(np.concatenate(x) for x in zip(*links)), n)
         to = np.full(n, -1)
         to[a] = b
@@ -107,7 +179,7 @@ def _leaf_links(threshold: float):
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.98, trees: int = 12, leaf_rows: int = 2048,
-                 spill: float = 0.06, sample_rows: int = 20_000, seed: int = 7) -> DataFrame:
+                 sample_rows: int = 20_000, seed: int = 7) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of each vector.
 
     Vectors link if their labels are equal and their cosine, in double
@@ -118,7 +190,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, trees: int = 12, l
     non-finite number, or whose label or id is null, links with nothing.
 
     The splits are fitted on at most ``sample_rows`` vectors; every vector is
-    filed in every tree.  Identical vectors are compared once and counted as
+    filed in every tree.  Leaves of more than four times ``leaf_rows`` are
+    compared in blocks of that size, each pair of blocks on its own.  Identical vectors are compared once and counted as
     often as they occur.  Rows that share an id count as one node.
     """
     spark = vectors.sparkSession
@@ -137,10 +210,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, trees: int = 12, l
         return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
     sample = distinct.filter(F.col("size") == widest).select("embedding").orderBy(F.xxhash64("d1")).limit(sample_rows).toArrow()
-    unit, rng, depth = _unit(sample.column(0), widest), np.random.default_rng(seed), 0
-    while total * (0.5 + spill) ** depth > leaf_rows:
-        depth += 1
-    forest = spark.sparkContext.broadcast([plant(unit, depth, spill, rng) for _ in range(trees)])
+    unit, rng = _unit(sample.column(0), widest), np.random.default_rng(seed)
+    distance = math.sqrt(max(0.0, 2 - 2 * threshold))
+    forest = spark.sparkContext.broadcast([plant(unit, leaf_rows * len(unit) / total, distance, rng) for _ in range(trees)])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,9 +233,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, trees: int = 12, l
     filed = distinct.select("label", "node", "copies", "embedding", "size").mapInArrow(
         file, f"label {distinct.schema['label'].dataType.simpleString()}, node long, copies long,"
               f" embedding {distinct.schema['embedding'].dataType.simpleString()}, size int, leaves array<long>")
+    placed = filed.withColumn("leaf", F.explode("leaves")).withColumn("class", F.xxhash64("label", "size"))
+    large = materialize(placed.groupBy(F.col("leaf").alias("large_leaf"), F.col("class").alias("large_class"))
+                        .agg(F.ceil(F.count("*") / (4 * leaf_rows)).alias("parts")).filter("parts > 1"), "large-leaves")
+    blocks = (placed.join(large, (F.col("leaf") == F.col("large_leaf")) & (F.col("class") == F.col("large_class")), "left")
+              .withColumn("parts", F.coalesce("parts", F.lit(1)))
+              .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+              .withColumn("block", F.expr("least(part, other) * parts + greatest(part, other)"))
+              .drop("large_leaf", "large_class", "parts"))
     found = materialize(map_groups(
-        filed.withColumn("leaf", F.explode("leaves")).withColumn("class", F.xxhash64("label", "size")),
-        ["leaf", "class"], _leaf_links(threshold), "node long, links long, to long"), "vector-links")
+        blocks, ["leaf", "class", "block"], _leaf_links(threshold), "node long, links long, to long"), "vector-links")
     counts = found.groupBy("node").agg(F.sum("links").alias("others"))
     groups = connected_components(found.filter("to IS NOT NULL").selectExpr("node AS a", "to AS b"))
     known = (distinct.select("label", "d1", "d2", "node", "copies").join(counts, "node", "left")

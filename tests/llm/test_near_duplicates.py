@@ -71,6 +71,19 @@ def test_vectors_as_in_a_full_comparison(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_vectors_stays_whole(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((6000, 64))
+    vectors[::3] = vectors[0] + 0.09 * rng.standard_normal((2000, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    assert near.sum() > 3_000_000
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = sorted(map(tuple, near_vectors(table, leaf_rows=100).collect()))
+    assert found == [(k, int(near[k].sum()), int(r), k == r) for k, r in enumerate(roots(near))]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(k, k + 1) for k in range(60)] + [(1000, k) for k in range(1001, 1200)] + [(5, 5), (None, 3)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
