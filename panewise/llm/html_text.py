@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html import unescape
+from html import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +25,16 @@ SPACE = re.compile(r"[ \t\n\f\r]+")
 
 #: Elements without content, and those whose content is never shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+#: What may stand in a head; anything else ends it.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
+#: In svg and math: what is not shown, what holds HTML again, and HTML tags that end the drawing or formula.
+UNSEEN_FOREIGN = frozenset("desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
+HOLDS_HTML = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+ENDS_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta"
+    " nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+UNQUOTED_END = re.compile(r"""=\s*[^\s"'>]+\Z""")  # a slash here belongs to the value
 RAW = frozenset("script style textarea title iframe xmp".split())
 #: Elements that stand on lines of their own; PARAGRAPHS also get blank lines.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
@@ -48,10 +57,11 @@ class Element:
     tag: str
     attributes: str = ""
     children: list = field(default_factory=list)
+    foreign: bool = False  # part of svg or math
 
     def visible(self) -> bool:
         a = self.attributes
-        return self.tag not in UNSEEN and not (
+        return self.tag not in UNSEEN and not (self.foreign and self.tag in UNSEEN_FOREIGN) and not (
             a and ("hidden" in a.lower() and HIDDEN_FLAG.match(" " + a) or HIDDEN_STYLE.search(a)))
 
 
@@ -59,12 +69,23 @@ def parse(html: str) -> Element:
     """The element tree.  Text stands in it as strings, not yet unescaped."""
     root = Element("#root")
     open_, at = [root], 0
+
+    def add_text(text: str) -> None:
+        if open_[-1].tag == "head" and not text.isspace():
+            open_.pop()
+        open_[-1].children.append(text)
+
     while m := MARKUP.search(html, at):
         if m.start() > at:
-            open_[-1].children.append(html[at:m.start()])
+            add_text(html[at:m.start()])
         at = m.end()
         tag = (m[2] or m[5] or "").lower()
+        foreign = open_[-1].foreign and open_[-1].tag not in HOLDS_HTML
         if not tag:
+            if foreign and html.startswith("<![CDATA[", m.start()):
+                end = html.find("]]>", m.start())
+                add_text(escape(html[m.start() + 9:end if end >= 0 else len(html)]))
+                at = end + 3 if end >= 0 else len(html)
             continue
         if m[1] or m[4]:
             for depth in range(len(open_) - 1, 0, -1):
@@ -74,6 +95,12 @@ def parse(html: str) -> Element:
                 if open_[depth].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
                     break
             continue
+        if open_[-1].tag == "head" and tag not in HEAD_CONTENT:
+            open_.pop()
+        if foreign and tag in ENDS_FOREIGN:
+            while open_[-1].foreign and open_[-1].tag not in HOLDS_HTML:
+                open_.pop()
+            foreign = False
         if tag in IMPLIED_ENDS:
             ends, within = IMPLIED_ENDS[tag]
             for depth in range(len(open_) - 1, 0, -1):
@@ -82,15 +109,18 @@ def parse(html: str) -> Element:
                     break
                 if open_[depth].tag in within:
                     break
-        element = Element(tag, m[3] or m[6] or "")
+        element = Element(tag, m[3] or m[6] or "", foreign=foreign or tag in ("svg", "math"))
         open_[-1].children.append(element)
+        if element.foreign and element.attributes.endswith("/") and not UNQUOTED_END.search(element.attributes):
+            continue
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             element.children.append(html[at:end.start() if end else len(html)])
             at = end.end() if end else len(html)
         elif tag not in VOID and len(open_) < DEEPEST:
             open_.append(element)
-    open_[-1].children.append(html[at:])
+    if at < len(html):
+        add_text(html[at:])
     return root
 
 
@@ -131,7 +161,7 @@ def render(element: Element, out: Lines) -> None:
             continue
         if tag not in BLOCKS:
             render(child, out)
-            if tag in ("td", "th"):  # a cell outside a table
+            if tag in ("td", "th") or child.foreign and tag == "text":  # a cell outside a table, a label in a drawing
                 out.inline.append(" ")
             continue
         apart = tag in PARAGRAPHS and not (tag in ("ul", "ol") and element.tag == "li")

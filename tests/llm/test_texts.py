@@ -50,6 +50,14 @@ def test_page_layout():
     assert page_text("a <b c < d") == "a <b c < d" and page_text("<!-- x") == ""
 
 
+def test_open_heads_drawings_and_formulas_hide_no_text():
+    assert page_text("<head><title>T</title><p>Hello") == page_text("<head><meta a=b>\n<title>T</title>\nHello") == "Hello"
+    assert page_text("<html><head><style>x</style></head><body>a</body>") == "a"
+    assert page_text("<p>a <svg/>b <svg><title/><path d='m'/><defs><text>no</text></defs><text>c</text><text>d</text></svg>e") == "a b c d e"
+    assert page_text("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>tex</annotation></math> holds") == "so x=1 holds"
+    assert page_text("<svg><defs><g><p>after") == "after" and page_text("<svg><text><![CDATA[a<b>&amp;]]></text></svg>") == "a<b>&amp;"
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "<p>a", "u"), (1, "<p>a", "u"), (2, None, "u"), (None, "", "u")], "page_id long, html string, text string")
     found = [tuple(r) for r in extract_text(pages).collect()]
