@@ -1,9 +1,11 @@
 """Removal of passages that occur in more than one place.
 
-Content-defined chunking: a gear hash rolls over the bytes and ends a chunk
-where its upper bits are zero.  The cut depends only on the last sixteen
-bytes, so an insertion shifts no cut behind it and a copied passage falls
-into the same chunks wherever it stands.  Chunks are compared by digest.
+Content-defined chunking finds the repeats: a chunk is cut where the least
+rolling hash of the bytes around it changes, so an insertion shifts no cut
+behind it and a copied passage falls into the same chunks wherever it stands.
+Equal chunks match whole; chunks that are equal only in part are compared
+string by string, which extends each match to its real ends.  Text that
+repeats one word or line is cut at every period.
 """
 
 from __future__ import annotations
@@ -12,75 +14,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 
-from panewise.llm.repeats import (PIECES, document_bytes, ids_of, pieces_batch, repeated_pieces, text_blocks,
-                                  with_places)
+from panewise.llm.repeats import document_bytes, with_places
+from panewise.llm.suffix_dedup import covered, repeated_strings, spans_of
 
-#: One random 16-bit number for each byte value.
-GEAR = np.random.default_rng(20_240_501).integers(0, 1 << 16, 256, dtype=np.uint16)
-LEAST_CHUNK = 12
 
-
-def chunk_ends(data: np.ndarray, begins: np.ndarray, mask_bits: int) -> np.ndarray:
-    """Positions at which chunks end, by the content before each.
-
-    A cut closer than ``LEAST_CHUNK`` bytes to an earlier candidate is left
-    out, and so is one that would look at bytes before its document's start
-    (in ``begins``) or fall inside a UTF-8 character.
-    """
-    h = GEAR[data]
-    for step in (1, 2, 4, 8):  # h(i) = sum of gear(i - k) << k over the last 16 bytes
-        h[step:] = h[step:] + (h[:-step] << np.uint16(step))
-    hit = h < np.uint16(1 << (16 - mask_bits))
-    hit[:-1] &= (data[1:] & 0xC0) != 0x80
-    for step in range(15):
-        hit[(begins + step)[begins + step < len(hit)]] = False
-    at = np.flatnonzero(hit)
-    return at[np.diff(at, prepend=-LEAST_CHUNK) >= LEAST_CHUNK] + 1
-
-
-def _cut_chunks(mask_bits: int):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, parts = ids_of(batch), []
-            for rows, data, ends in text_blocks(batch):
-                begins = np.concatenate([[0], ends[:-1]])
-                cuts = np.unique(np.concatenate([[0], chunk_ends(data, begins, mask_bits), ends])) if len(data) else ends[:0]
-                if len(cuts) < 2:
-                    continue
-                first, size = cuts[:-1], np.diff(cuts)
-                view = memoryview(data)
-                digests = np.frombuffer(b"".join(
-                    [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), cuts[1:].tolist())]),
-                    dtype=np.uint64).reshape(-1, 2)
-                doc = np.searchsorted(ends, first, side="right")
-                parts.append((digests[:, 0], digests[:, 1], ids[rows[doc]], first - begins[doc], size))
-            if parts:
-                yield pieces_batch(*(np.concatenate(x) for x in zip(*parts)))
-    return cut
-
-
-def repeated_runs(text: bytes, starts: np.ndarray, sizes: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Join neighbouring repeated chunks; keep runs of ``least`` bytes or more,
-    drawn in to whole words where the run has white space."""
-    runs: list[list[int]] = []
-    for a, b in zip(starts.tolist(), (starts + sizes).tolist()):
-        if runs and runs[-1][1] == a:
-            runs[-1][1] = b
-        else:
-            runs.append([a, b])
-    out = []
-    for a, b in runs:
-        if b - a < least:
-            continue
-        if a and not text[a - 1:a].isspace():
-            a = next((i for i in range(a, b) if text[i:i + 1].isspace()), a)
-        if b < len(text) and not text[b:b + 1].isspace():
-            b = next((i for i in range(b, a, -1) if text[i - 1:i].isspace()), b)
-        out.append((a, b - a))
-    return out
+def whole_words(text: bytes, a: int, b: int) -> tuple[int, int]:
+    """The span drawn in to whole words, or to whole characters if it holds no
+    white space."""
+    if a and not text[a - 1:a].isspace():
+        a = next((i + 1 for i in range(a, b) if text[i:i + 1].isspace()), a)  # the space stays between the words left
+    if b < len(text) and not text[b:b + 1].isspace():
+        b = next((i for i in range(b, a, -1) if text[i - 1:i].isspace()), b)
+    while a < b and text[a] & 0xC0 == 0x80:
+        a += 1
+    while a < b < len(text) and text[b] & 0xC0 == 0x80:
+        b -= 1
+    return a, b
 
 
 def _remove(least: int):
@@ -90,29 +41,30 @@ def _remove(least: int):
         for batch in batches:
             texts, spans = [], []
             for text, starts, sizes in zip(*(batch.column(c) for c in ("text", "starts", "sizes"))):
-                text = text.as_py()
-                runs = repeated_runs(text, np.asarray(starts.values), np.asarray(sizes.values), least) \
-                    if starts.is_valid else []
+                text, runs = text.as_py(), []
+                if text and starts.is_valid:
+                    gone = covered(len(text), np.asarray(starts.values), np.asarray(sizes.values), least)
+                    runs = [whole_words(text, a, a + n) for a, n in zip(*(x.tolist() for x in spans_of(gone)))]
                 at = 0
                 kept = []
-                for a, n in runs:
+                for a, b in runs:
                     kept.append(text[at:a])
-                    at = a + n
+                    at = b
                 texts.append(None if text is None else b"".join([*kept, text[at:]]).decode("utf-8", "replace"))
-                spans.append([{"start": a, "length": n} for a, n in runs])
+                spans.append([{"start": a, "length": b - a} for a, b in runs if b > a])
             others = {"rest": batch.column("rest")} if "rest" in batch.schema.names else {}
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string()), "removed": pa.array(spans, kind)} | others)
     return remove
 
 
-def remove_repeated_passages(docs: DataFrame, mask_bits: int = 5, least_bytes: int = 100, rest: bool = False) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, least_bytes: int = 100, rest: bool = False) -> DataFrame:
     """Remove passages that already occurred in the corpus.
 
-    A chunk ends on average every ``2 ** mask_bits`` bytes.  Of equal chunks
-    the first stays (smallest doc_id, then earliest place).  Neighbouring
-    repeated chunks are removed together if they hold ``least_bytes`` or
-    more, so common short phrases stay.
+    A passage is a string of ``least_bytes`` or more that also begins earlier:
+    in a document with a smaller id, or earlier in the same one.  It is found
+    wherever it stands and removed up to its real ends, drawn in to whole
+    words.  Shorter common phrases stay.
 
     Returns (doc_id, text: what is left, removed: spans of start and length
     in UTF-8 bytes), and with ``rest`` a struct of all columns but the text.
@@ -120,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, mask_bits: int = 5, least_bytes: i
     that only repeats others is left with an empty text.
     """
     texts = document_bytes(docs, rest)
-    places = repeated_pieces(texts.select("doc_id", "text").mapInArrow(_cut_chunks(mask_bits), PIECES))
+    places = repeated_strings(texts.select("doc_id", "text"), least_bytes)
     schema = "doc_id long, text string, removed array<struct<start: long, length: long>>"
     if rest:
         schema += f", rest {texts.schema['rest'].dataType.simpleString()}"

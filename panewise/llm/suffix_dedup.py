@@ -128,11 +128,7 @@ def _remove(length: int):
                     kept.append(text)
                     spans.append([])
                     continue
-                starts, runs = np.asarray(starts.values), np.asarray(runs.values)
-                depth = np.zeros(len(text) + 1, dtype=np.int32)
-                np.add.at(depth, starts, 1)
-                np.subtract.at(depth, np.minimum(starts + runs + length - 1, len(text)), 1)
-                gone = np.cumsum(depth[:-1]) > 0
+                gone = covered(len(text), np.asarray(starts.values), np.asarray(runs.values), length)
                 kept.append(np.frombuffer(text, dtype=np.uint8)[~gone].tobytes())
                 spans.append([{"start": int(a), "length": int(n)} for a, n in zip(*spans_of(gone))])
             yield pa.RecordBatch.from_arrays(
@@ -141,6 +137,25 @@ def _remove(length: int):
     return remove
 
 
+def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+    """Places (doc_id, start, size) from which ``size`` neighbouring strings of
+    ``length`` bytes begin that all begin earlier in the corpus, too."""
+    if length < GRAM:
+        raise ValueError(f"length must be at least {GRAM}")
+    phrases = materialize(repeated_pieces(texts.mapInArrow(_cut_phrases(length), PIECES), partial=True), "phrases")
+    shared = with_places(texts, phrases.filter("NOT whole"), how="inner")
+    suffixes = repeated_pieces(shared.mapInArrow(_cut_suffixes(length), PIECES))
+    return phrases.filter("whole").unionByName(suffixes)
+
+
+def covered(n: int, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Which of a document's ``n`` bytes the strings at its places cover."""
+    depth = np.zeros(n + 1, dtype=np.int32)
+    np.add.at(depth, starts, 1)
+    np.subtract.at(depth, np.minimum(starts + sizes + length - 1, n), 1)
+    return np.cumsum(depth[:-1]) > 0
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts
     earlier: in a document with a smaller id, or earlier in the same one.
@@ -151,12 +166,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     that repeat an id with its text are judged alike, each keeping its first
     places.  Other columns are ignored.  ``length`` is at least 32.
     """
-    if length < GRAM:
-        raise ValueError(f"length must be at least {GRAM}")
     texts = document_bytes(docs)
-    phrases = materialize(repeated_pieces(texts.mapInArrow(_cut_phrases(length), PIECES), partial=True), "phrases")
-    shared = with_places(texts, phrases.filter("NOT whole"), how="inner")
-    suffixes = repeated_pieces(shared.mapInArrow(_cut_suffixes(length), PIECES))
-    places = phrases.filter("whole").unionByName(suffixes)
+    places = repeated_strings(texts, length)
     return with_places(texts, places).mapInArrow(
         _remove(length), "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary")

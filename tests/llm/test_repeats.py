@@ -60,6 +60,16 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert found[20].text == found[21].text == "" and found[30].text is None and found[31].text == ""
 
 
+def test_short_and_periodic_passages_go_up_to_their_ends(spark):
+    rows = []
+    for k in range(60):
+        passage = words(1000 + k, 25) if k % 3 else "again and " * 20
+        rows += [(2 * k + side, f"{words(5000 + 2 * k + side, 30)} <{2 * k + side}> {passage} <{2 * k + side}>", "s", 1, 2) for side in (0, 1)]
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    for k in range(60):
+        assert found[2 * k + 1].text.split() == words(5000 + 2 * k + 1, 30).split() + [f"<{2 * k + 1}>"] * 2
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_strings(empty).count() == remove_repeated_passages(empty).count() == 0
