@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: Word positions that each mask looks at; both span seven words.
 MASKS = ((0, 1, 3, 5, 6), (0, 1, 2, 4, 6))
 SPAN = 7
-#: Benchmark seeds broadcast at once, about 300 bytes each.
+#: Benchmark seeds broadcast at once, about 450 bytes each.
 SEEDS_AT_ONCE = 200_000
 
 
@@ -46,13 +46,16 @@ def _seeded(rows: DataFrame, name: str) -> DataFrame:
             .select(name, "tokens", F.greatest(F.size("places"), F.lit(1)).alias("n"), seeds("tokens").alias("seeds")))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 25, similarity: float = 0.8) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 25, similarity: float = 0.8,
+               verbatim: int = SPAN) -> DataFrame:
     """(doc_id, item_id, similarity) for each document that holds a passage of
     a benchmark item.
 
     A passage counts if, of ``window`` consecutive words of the item (all, if
     it has fewer), a share of at least ``similarity`` stands in the document
-    at the same distances; similarity is the largest such share found.  Case,
+    at the same distances, or if ``verbatim`` words or more (seven to
+    ``window``) stand there one after another.  Every window around a hit is
+    tried; similarity is the largest share found.  Case,
     punctuation and white space are ignored.  Null texts and items of fewer
     than seven words match nothing; repeated rows give one result; other
     columns are ignored.  The corpus is never shuffled for the search: the
@@ -60,10 +63,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 25, similari
     """
     items = _seeded(benchmark.select(F.col("item_id"), "text"), "item_id")
     at = F.expr("pmod(pos, n)")
-    begin = F.greatest(F.lit(0), F.least(at + SPAN // 2 - window // 2, F.size("tokens") - window))
+    begin = F.greatest(F.lit(0), at + SPAN - window)  # of the first window that holds the seed
     known = (items.select("item_id", "tokens", "n", F.posexplode_outer("seeds").alias("pos", "seed"))
              .select("item_id", F.col("seed").alias("item_seed"), (at - begin).alias("ahead"),
-                     F.slice("tokens", begin + 1, F.lit(window)).alias("expected")).distinct())
+                     F.least(F.lit(window), F.size("tokens")).alias("width"),
+                     F.slice("tokens", begin + 1, at + window - begin).alias("expected")).distinct())
     blocks = max(1, -(-known.count() // SEEDS_AT_ONCE))
     texts = _seeded(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
     placed = texts.select("doc_id", "tokens", "n", F.posexplode_outer("seeds").alias("pos", "seed"))
@@ -74,12 +78,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 25, similari
         # Word by word, not with a higher-order function: so explode, join and comparison compile into
         # one loop, which never copies a document's tokens for each of its seeds.
         first = "pmod(pos, n) - ahead"
-        same = " + ".join(f"if(coalesce(get(tokens, {first} + {k}) = get(expected, {k}), false), 1, 0)" for k in range(window))
-        return (hits.select("doc_id", "item_id", F.expr(f"({same}) / size(expected)").alias("similarity"))
-                .filter(F.col("similarity") >= similarity))
-
+        same = ", ".join(f"if(coalesce(get(tokens, {first} + {k}) = get(expected, {k}), false), '1', '0')"
+                         for k in range(2 * window - SPAN))
+        windows = "sequence(0, greatest(size(expected) - width, 0))"
+        equal = f"array_max(transform({windows}, k -> length(replace(substring(same, k + 1, width), '0', ''))))"
+        return (hits.select("doc_id", "item_id", "expected", "width", F.expr(f"concat({same})").alias("same"))
+                .select("doc_id", "item_id", F.expr(f"{equal} / width").alias("similarity"),
+                        F.contains("same", F.lit("1" * verbatim)).alias("in_a_row")))
+
+    # Filtered only here: a filter on the single hits would compare their words a second time.
     return (reduce(DataFrame.unionByName, map(leaks, range(blocks)))
-            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
+            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.max("in_a_row").alias("in_a_row"))
+            .filter((F.col("similarity") >= similarity) | F.col("in_a_row")).drop("in_a_row"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

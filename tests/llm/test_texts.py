@@ -27,6 +27,14 @@ def test_leaks_are_found_despite_substituted_words(spark):
     assert find_leaks(table.limit(0), items).count() == find_leaks(table, items.limit(0)).count() == 0
 
 
+def test_leaks_off_the_centre_and_short_verbatim_ones(spark):
+    item = text(1, 50).split()
+    changed = [("other" if k in (9, 12, 15, 18, 21) else w) for k, w in enumerate(item[10:35])]
+    rows = [(k, " ".join([text(20 + k, 40, "xyz"), *part, text(40 + k, 40, "xyz")])) for k, part in enumerate([changed, item[20:32], item[:7], item[43:], item[5:11]])]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: r.similarity for r in found.collect()} == {0: 0.8, 1: 12 / 25, 2: 7 / 25, 3: 7 / 25}
+
+
 def test_languages_of_held_out_texts(spark):
     kinds = {"aa": "abcde", "bb": "defgh", "cc": "éèàüabc"}
     rows = [(k, text(k, 40, letters), lang) for k in range(300) for lang, letters in [list(kinds.items())[k % 3]]]
