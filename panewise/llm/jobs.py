@@ -12,10 +12,13 @@ from panewise.llm.decontaminate import find_leaks
 from panewise.llm.html_text import extract_text
 from panewise.llm.language import identify_languages, learn_languages
 from panewise.llm.packing import pack_documents
+from panewise.llm.sharding import shard_documents
 from panewise.llm.simhash import near_duplicates
 from panewise.llm.suffix_dedup import remove_repeated_strings
 from panewise.llm.vector_dedup import near_vectors
 from panewise.llm.warc import archive_index
+from panewise.llm.whitening import whiten
+from panewise.llm.word_runs import periodic_runs
 from panewise.session import fresh_dir
 from panewise.sources.tables import table_path
 
@@ -78,3 +81,27 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     model = learn_languages(docs.filter(~held_out))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the first four principal components."""
+    return whiten(_table(spark, root, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in 40 shards of nearly equal size."""
+    return shard_documents(_table(spark, root, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests
+    of all runs and of the text without their repetitions."""
+    found = periodic_runs(docs)
+    order = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -F.col("top.col2"), F.col("top.length"), -F.col("top.col3")
+    return found.withColumn("top", F.array_max(order)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
