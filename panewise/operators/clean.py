@@ -10,6 +10,8 @@ the caller goes on to use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,15 @@ EVENT_FIELDS = ["key", "type", "event_ms", "tagged_late"]
 
 
 def first_deliveries(arrivals: DataFrame, with_deliveries: bool = False,
-                     include_missing_time: bool = False) -> DataFrame:
+                     include_missing_time: bool = False, more: Sequence[str] = ()) -> DataFrame:
     """One row per event id: its first delivery.
 
     Columns: event_id, key, type, event_ms, tagged_late, arrival_ms,
-    log_offset [, deliveries].  Rows with a null event time are ignored
+    log_offset [, deliveries] and ``more`` columns of that delivery.  Rows with a null event time are ignored
     unless ``include_missing_time``.
     """
     rows = arrivals if include_missing_time else arrivals.filter(F.col("event_ms").isNotNull())
-    columns = ["event_id", *EVENT_FIELDS, "arrival_ms", "log_offset"]
+    columns = ["event_id", *EVENT_FIELDS, "arrival_ms", "log_offset", *more]
     event = Window.partitionBy("event_id")
     # Nothing comes before the first delivery.  (A row number would be cut before the shuffle, at a second sort.)
     earlier = F.lag(F.lit(1)).over(event.orderBy("arrival_ms", "log_offset"))
@@ -36,29 +38,6 @@ def first_deliveries(arrivals: DataFrame, with_deliveries: bool = False,
     return ranked.filter(F.col("__earlier").isNull()).select(*columns)
 
 
-def dedupe_redeliveries(arrivals: DataFrame) -> DataFrame:
-    """Clean events table with the number of deliveries of each event."""
-    return first_deliveries(arrivals, with_deliveries=True)
-
-
-def merge_clean_events(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw rows into a clean events table keyed by event_id.
-
-    The merge keeps the earliest delivery and adds up deliveries, so merging
-    batches in any split gives the table of the whole log.  Rerunning a batch
-    is made idempotent by the caller recording merged batch ids.
-    """
-    incoming = first_deliveries(batch, with_deliveries=True)
-    if existing is None:
-        return incoming
-    both = existing.unionByName(incoming)
-    first = F.min(F.struct("arrival_ms", "log_offset", *EVENT_FIELDS)).alias("__first")
-    g = both.groupBy("event_id").agg(first, F.sum("deliveries").alias("deliveries"))
-    return g.select("event_id", *[F.col(f"__first.{c}").alias(c) for c in EVENT_FIELDS],
-                    F.col("__first.arrival_ms").alias("arrival_ms"),
-                    F.col("__first.log_offset").alias("log_offset"), "deliveries")
-
-
 def rejected_rows(arrivals: DataFrame) -> DataFrame:
     """Every raw row that is not a first delivery, with the reason:
     'null_event_ms' or 'repeated_delivery'.  Exact copies of a first delivery

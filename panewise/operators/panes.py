@@ -19,13 +19,12 @@ so the end of input):
 
 Panes accumulate: each holds all admitted events of its window so far.
 
-Everything is derived from one table of admitted events per key, window
-and arrival instant (``window_arrivals``) with running sizes, written once
-and shared by the branches of a job.  A window's cost therefore grows with
-its distinct arrival instants, not with its events, and its ordered scan is
-split into arrival-time buckets so one hot key cannot occupy a single task.
-Pane numbers follow arithmetically from per-window counts, so no second
-ordered pass over the panes is needed.
+Everything is derived from counts of admitted events per key, window and
+arrival instant, so a window's cost grows with its distinct arrival instants,
+not with its events.  Triggers that act alone need only running sizes
+(``window_arrivals``), whose ordered scan is split into arrival-time buckets so
+one hot key cannot occupy a single task.  Triggers that depend on each other's
+panes are fired together (``operators/firing.py``).
 """
 
 from __future__ import annotations
@@ -35,10 +34,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from panewise.operators.firing import Triggers, fire_panes
 from panewise.operators.lateness import with_fixed_window
-from panewise.operators.scan import floor_div, null_safe_join, running_aggregate
+from panewise.operators.scan import floor_div, running_aggregate
 from panewise.operators.watermark import WatermarkIndex
 from panewise.session import materialize
 
@@ -47,9 +46,10 @@ ARRIVAL_BUCKET_MS = 10_000
 
 WINDOW_KEYS = ["key", "window_start_ms"]
 
-# Phases order panes that fire at the same instant: a watermark step first,
-# then arrivals (and panes they fire), then processing-time deadlines.
-PHASE_WATERMARK, PHASE_ARRIVAL, PHASE_DEADLINE = 0, 1, 2
+# Phases order what happens at the same instant: a watermark step first, then
+# arrivals (and count panes that one of them fires), then the late panes that
+# hold all of them, then processing-time deadlines.
+PHASE_WATERMARK, PHASE_ARRIVAL, PHASE_LATE, PHASE_EARLY = range(4)
 
 PANE_COLUMNS = ["key", "window_start_ms", "pane_index", "fired_at_ms", "timing", "pane_size",
                 "new_rows", "is_first", "is_last"]
@@ -58,6 +58,15 @@ PANE_COLUMNS = ["key", "window_start_ms", "pane_index", "fired_at_ms", "timing",
 ORDER_COLUMNS = ["phase", "tie_event_id"]
 
 
+def admitted_counts(clean: DataFrame, index: WatermarkIndex, size_ms: int, lateness_ms: int, *aggs: Column) -> DataFrame:
+    """Admitted events per key, window (with its end, close and expiry) and
+    arrival instant: ``new_rows``, and ``aggs`` over them."""
+    events = with_fixed_window(clean, index, size_ms, lateness_ms)
+    return (events.filter("admitted")
+            .groupBy("key", "window_start_ms", "window_end_ms", "close_at_ms", "expire_at_ms", "arrival_ms")
+            .agg(F.count(F.lit(1)).alias("new_rows"), *aggs))
+
+
 def window_arrivals(clean: DataFrame, index: WatermarkIndex, size_ms: int, lateness_ms: int,
                     with_ids: bool = False, reuse: bool = True) -> DataFrame:
     """Admitted events per key, window and arrival instant.
@@ -68,14 +77,10 @@ def window_arrivals(clean: DataFrame, index: WatermarkIndex, size_ms: int, laten
     then), arrival_rank (1-based rank of the instant in the window) and,
     with ``with_ids``, event_ids (the ids arriving then, ascending).
     """
-    events = with_fixed_window(clean, index, size_ms, lateness_ms)
-    aggs = [F.count(F.lit(1)).alias("new_rows"), F.max("event_id").alias("last_event_id")]
+    aggs = [F.max("event_id").alias("last_event_id")]
     if with_ids:
         aggs.append(F.array_sort(F.collect_list("event_id")).alias("event_ids"))
-    counts = (events.filter("admitted")
-              .groupBy("key", "window_start_ms", "window_end_ms", "close_at_ms", "expire_at_ms",
-                       "arrival_ms")
-              .agg(*aggs))
+    counts = admitted_counts(clean, index, size_ms, lateness_ms, *aggs)
     acc = running_aggregate(counts, WINDOW_KEYS, ["arrival_ms"],
                             floor_div(F.col("arrival_ms"), ARRIVAL_BUCKET_MS),
                             [("new_rows", "pane_size"), (F.lit(1).cast("long"), "arrival_rank")])
@@ -86,60 +91,9 @@ def _before_close(c: str = "arrival_ms") -> Column:
     return F.col("close_at_ms").isNull() | (F.col(c) < F.col("close_at_ms"))
 
 
-_EARLY_PANE = T.StructType([T.StructField("fired_at_ms", T.LongType()),
-                            T.StructField("pane_size", T.LongType()),
-                            T.StructField("new_rows", T.LongType())])
-
-
-def _early_chain(arrivals: Column, close: Column, delay_ms: int) -> Column:
-    """Fold sorted (arrival_ms, new_rows) pairs into the EARLY panes of the
-    processing-time deadline chain.  State: pending deadline, running size,
-    size at the previous pane, panes so far."""
-    zero = F.struct(F.lit(None).cast("long").alias("deadline"), F.lit(0).cast("long").alias("size"),
-                    F.lit(0).cast("long").alias("last"),
-                    F.array().cast(T.ArrayType(_EARLY_PANE)).alias("panes"))
-
-    def pane(acc: Column) -> Column:
-        return F.array(F.struct(acc["deadline"].alias("fired_at_ms"), acc["size"].alias("pane_size"),
-                                (acc["size"] - acc["last"]).alias("new_rows")))
-
-    def step(acc: Column, x: Column) -> Column:
-        fire = acc["deadline"].isNotNull() & (x["arrival_ms"] > acc["deadline"])
-        return F.struct(
-            F.when(fire | acc["deadline"].isNull(), x["arrival_ms"] + delay_ms)
-             .otherwise(acc["deadline"]).alias("deadline"),
-            (acc["size"] + x["new_rows"]).alias("size"),
-            F.when(fire, acc["size"]).otherwise(acc["last"]).alias("last"),
-            F.when(fire, F.concat(acc["panes"], pane(acc))).otherwise(acc["panes"]).alias("panes"))
-
-    def finish(acc: Column) -> Column:
-        pending = acc["deadline"].isNotNull() & (close.isNull() | (acc["deadline"] < close))
-        return F.when(pending, F.concat(acc["panes"], pane(acc))).otherwise(acc["panes"])
-
-    return F.aggregate(arrivals, zero, step, finish)
-
-
-def window_stats(acc: DataFrame, early_delay_ms: int | None = None) -> DataFrame:
-    """Per window: admitted ``total``, ``before_close`` (arrived before
-    close_at), ``arrivals_before_close`` (instants) and, with an early
-    delay, the ``early`` panes of the deadline chain.
-
-    The early chain folds the window's arrival instants before close_at,
-    which are bounded by the milliseconds between its first arrival and its
-    close whatever the event rate.
-    """
-    pre = _before_close()
-    aggs = [F.sum("new_rows").alias("total"),
-            F.coalesce(F.sum(F.when(pre, F.col("new_rows"))), F.lit(0)).cast("long").alias("before_close"),
-            F.count(F.when(pre, 1)).alias("arrivals_before_close")]
-    if early_delay_ms is not None:
-        aggs.append(F.array_sort(F.collect_list(F.when(pre, F.struct("arrival_ms", "new_rows"))))
-                    .alias("__arrivals"))
-    g = acc.groupBy("key", "window_start_ms", "window_end_ms", "close_at_ms", "expire_at_ms").agg(*aggs)
-    if early_delay_ms is not None:
-        g = g.withColumn("early", _early_chain(F.col("__arrivals"), F.col("close_at_ms"), early_delay_ms)) \
-             .drop("__arrivals")
-    return g
+def window_totals(acc: DataFrame) -> DataFrame:
+    """Per window: its admitted ``total``."""
+    return acc.groupBy("key", "window_start_ms", "close_at_ms", "expire_at_ms").agg(F.sum("new_rows").alias("total"))
 
 
 def accumulating_panes(acc: DataFrame) -> DataFrame:
@@ -155,9 +109,9 @@ def on_time_panes(events: DataFrame) -> DataFrame:
 
 
 def early_panes(acc: DataFrame, delay_ms: int) -> DataFrame:
-    stats = window_stats(acc, delay_ms)
-    return stats.select("key", "window_start_ms", F.explode("early").alias("__p")).select(
-        "key", "window_start_ms", "__p.fired_at_ms", "__p.pane_size", "__p.new_rows")
+    """The panes that fire ``delay_ms`` after the first pending event."""
+    panes = fire_panes(acc.filter(_before_close()), Triggers(delay_ms=delay_ms, on_time=False, late=False))
+    return panes.filter("timing = 'EARLY'").select("key", "window_start_ms", "fired_at_ms", "pane_size", "new_rows")
 
 
 def late_panes(acc: DataFrame) -> DataFrame:
@@ -229,7 +183,7 @@ def closing_panes(acc: DataFrame, stages: CountStages) -> DataFrame:
     """For count-triggered windows: the pane flushing events still pending
     after the last reached position, fired at expire_at (null = end of
     input).  Windows ending exactly on a position have none."""
-    stats = window_stats(acc)
+    stats = window_totals(acc)
     reached = stages.panes_upto(F.col("total"))
     last_pos = stages.position(reached)
     return stats.filter(F.col("total") > last_pos).select(
@@ -253,65 +207,28 @@ def fixed_policy_panes(clean: DataFrame, index: WatermarkIndex, size_ms: int, la
                        fires_on_time: bool = True, fires_late: bool = True) -> DataFrame:
     """All panes of a fixed-window policy, labelled and numbered.
 
+    Counts alone fire until the window expires.  Beside other triggers they
+    make early results, as a delay does: whichever comes first before the
+    window closes.
+
     One row per pane with PANE_COLUMNS plus ``phase`` and ``tie_event_id``
-    (the event that fired an arrival pane), which place the pane in the
-    stream's global firing order.
+    (the event that fired a count pane), which place the pane in the stream's
+    global firing order.
     """
-    stages = CountStages(tuple(int(t) for t in thresholds)) if thresholds else None
-    acc = window_arrivals(clean, index, size_ms, lateness_ms, with_ids=stages is not None)
-    if stages is not None:
-        return _count_policy_panes(acc, stages, early_delay_ms, fires_on_time, fires_late)
-    stats = window_stats(acc, early_delay_ms)
-    if early_delay_ms is None:
-        stats = stats.withColumn("early", F.array().cast(T.ArrayType(_EARLY_PANE)))
-    same_step = F.col("close_at_ms").eqNullSafe(F.col("expire_at_ms"))
-    on_time = F.lit(fires_on_time) & (F.col("before_close") > 0)
-    stats = stats.withColumn("n_early", F.size("early")) \
-        .withColumn("last_early", F.coalesce(F.try_element_at("early", F.lit(-1))["pane_size"], F.lit(0)).cast("long")) \
-        .withColumn("has_on_time", on_time)
-    parts = []
-    early = stats.select("key", "window_start_ms", F.posexplode("early").alias("__i", "__p"))
-    parts.append(_pane(early, F.col("__i") + 1, F.col("__p.fired_at_ms"), PHASE_DEADLINE,
-                       F.lit(None), F.lit("EARLY"), F.col("__p.pane_size"), F.col("__p.new_rows"),
-                       F.lit(False)))
-    on = stats.filter("has_on_time")
-    parts.append(_pane(on, F.col("n_early") + 1, F.col("close_at_ms"), PHASE_WATERMARK, F.lit(None),
-                       F.lit("ON_TIME"), F.col("before_close"),
-                       F.col("before_close") - F.col("last_early"), same_step))
-    emitted = F.col("last_early")
+    thresholds = tuple(int(t) for t in thresholds or ())
+    if thresholds and early_delay_ms is None and not (fires_on_time or fires_late):
+        return _count_policy_panes(window_arrivals(clean, index, size_ms, lateness_ms, with_ids=True), CountStages(thresholds))
+    panes = fire_panes(admitted_counts(clean, index, size_ms, lateness_ms),
+                       Triggers(early_delay_ms, thresholds, fires_on_time, fires_late))
     if fires_on_time:
-        emitted = F.when(F.col("has_on_time"), F.col("before_close")).otherwise(emitted)
-    if fires_late:
-        window_info = stats.select("key", "window_start_ms", "n_early", "last_early", "has_on_time",
-                                   "arrivals_before_close")
-        late = acc.filter(F.col("close_at_ms").isNotNull() & (F.col("arrival_ms") >= F.col("close_at_ms")))
-        late = null_safe_join(late, window_info, WINDOW_KEYS)
-        idx = F.col("n_early") + F.col("has_on_time").cast("int") + \
-            (F.col("arrival_rank") - F.col("arrivals_before_close"))
-        # Without an on-time pane, the first late one also brings what was pending at the close.
-        first = ~F.col("has_on_time") & (F.col("arrival_rank") == F.col("arrivals_before_close") + 1)
-        new = F.when(first, F.col("pane_size") - F.col("last_early")).otherwise(F.col("new_rows"))
-        parts.append(_pane(late, idx, F.col("arrival_ms"), PHASE_ARRIVAL, F.col("last_event_id"),
-                           F.lit("LATE"), F.col("pane_size"), new, F.lit(False)))
-        # A late arrival emits all there is; without one, what was pending at the close still is.
-        emitted = F.when(F.col("total") > F.col("before_close"), F.col("total")).otherwise(emitted)
-    # The expiring step flushes whatever is still pending (unless the
-    # on-time pane above already fired at that same step).
-    closing = stats.filter((F.col("total") > emitted) & ~(F.col("has_on_time") & same_step))
-    parts.append(_pane(closing, F.col("n_early") + F.col("has_on_time").cast("int") + 1,
-                       F.col("expire_at_ms"), PHASE_WATERMARK, F.lit(None),
-                       F.when(same_step, F.lit("ON_TIME")).otherwise(F.lit("LATE")),
-                       F.col("total"), F.col("total") - emitted, F.lit(True)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _count_policy_panes(acc: DataFrame, stages: CountStages, early_delay_ms: int | None,
-                        fires_on_time: bool, fires_late: bool) -> DataFrame:
-    if early_delay_ms is not None or fires_on_time or fires_late:
-        raise NotImplementedError("count triggers combined with time triggers")
+        # Only without lateness, or at the end of input, is nothing to come after the close.
+        final = F.lit(True) if lateness_ms == 0 else F.col("fired_at_ms").isNull()
+        panes = panes.withColumn("is_last", F.col("is_last") | ((F.col("timing") == "ON_TIME") & final))
+    phase = F.when(F.col("timing") == "ON_TIME", PHASE_WATERMARK).when(F.col("timing") == "LATE", PHASE_LATE).otherwise(PHASE_EARLY)
+    return panes.select(*PANE_COLUMNS, phase.alias("phase"), F.lit(None).cast("long").alias("tie_event_id"))
+
+
+def _count_policy_panes(acc: DataFrame, stages: CountStages) -> DataFrame:
     c = count_panes(acc, stages)
     timing = F.when(F.col("close_at_ms").isNull() | (F.col("fired_at_ms") < F.col("close_at_ms")),
                     F.lit("EARLY")).otherwise(F.lit("LATE"))

@@ -10,7 +10,8 @@ Global order: firing time (end of input last); at equal time a watermark
 step first, then arrivals (and the panes they fire, after their event),
 then processing-time deadlines; then the firing event id, key and window.
 All three counters come from one range-partitioned scan over the union of
-clean events and panes, so no single task sees the whole stream.
+panes and clean events, so no single task sees the whole stream.  Where no pane
+is tied to one event, the events are first counted by arrival instant.
 """
 
 from __future__ import annotations
@@ -29,17 +30,20 @@ def _order(time: Column, phase: Column, tie: Column, probe: Column, key: Column,
     return [time, phase, tie, probe, key, start]
 
 
-def report_counters(clean: DataFrame, panes: DataFrame) -> DataFrame:
+def report_counters(clean: DataFrame, panes: DataFrame, by_event: bool = True) -> DataFrame:
     """Add ``firing_index``, ``n_before`` and ``n_after`` to ``panes``
     (which need key, window_start_ms, pane_index, fired_at_ms, phase,
-    tie_event_id, new_rows)."""
+    tie_event_id, new_rows).  Without ``by_event``, all events of an instant
+    come before or after a pane together."""
     t = F.coalesce(F.col("fired_at_ms"), F.lit(LONG_MAX))
     pane_rows = panes.select(
         "*", t.alias("__t"), F.lit(1).alias("__probe"), F.lit(0).cast("long").alias("__ingest"),
         F.lit(1).cast("long").alias("__fire"), F.col("new_rows").cast("long").alias("__emit"))
-    event_rows = clean.select(
-        F.col("arrival_ms").alias("__t"), F.lit(1).alias("phase"), F.col("event_id").alias("tie_event_id"),
-        F.lit(0).alias("__probe"), F.lit(1).cast("long").alias("__ingest"),
+    events = (clean.select("arrival_ms", F.col("event_id").alias("tie_event_id"), F.lit(1).cast("long").alias("count")) if by_event
+              else clean.groupBy("arrival_ms").count().withColumn("tie_event_id", F.lit(None).cast("long")))
+    event_rows = events.select(
+        F.col("arrival_ms").alias("__t"), F.lit(1).alias("phase"), "tie_event_id",
+        F.lit(0).alias("__probe"), F.col("count").alias("__ingest"),
         F.lit(0).cast("long").alias("__fire"), F.lit(0).cast("long").alias("__emit"))
     union = pane_rows.unionByName(event_rows, allowMissingColumns=True)
     order = _order(F.col("__t"), F.col("phase"), F.col("tie_event_id"), F.col("__probe"),
@@ -57,12 +61,12 @@ def firing_order(panes: DataFrame) -> DataFrame:
     return global_scan(p, order, [("__one", "firing_index"), ("new_rows", "n_after")]).drop("__one")
 
 
-def pane_report(clean: DataFrame, panes: DataFrame, size_ms: int | None = None) -> DataFrame:
+def pane_report(clean: DataFrame, panes: DataFrame, size_ms: int | None = None, by_event: bool = True) -> DataFrame:
     """Eight-field report rows (plus key and window start) for ``panes``.
 
     Window bounds come from ``window_end_ms`` when present, else from
     ``size_ms``."""
-    r = report_counters(clean, panes)
+    r = report_counters(clean, panes, by_event)
     end = F.col("window_end_ms") if "window_end_ms" in panes.columns else \
         F.col("window_start_ms") + F.lit(size_ms)
     r = r.withColumn("window_label", window_label(F.col("window_start_ms"), end))

@@ -28,11 +28,6 @@ def run_validate_arrivals(spark: SparkSession, root: str, folder: str | None = N
     return save_table(clean.rejected_rows(arrivals), folder, "rejected-rows")
 
 
-def run_dedupe_redeliveries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Write each event once, with the number of its deliveries."""
-    return save_table(clean.dedupe_redeliveries(read_arrivals(spark, root)), folder, "events")
-
-
 def run_clock_skew_rows(spark: SparkSession, root: str) -> DataFrame:
     return clean.clock_skew_rows(clean_events(spark, root))
 

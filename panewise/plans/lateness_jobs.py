@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.functions.labels import utc_wall_clock
-from panewise.operators import analytics, lateness, watermark
+from panewise.operators import analytics, lateness, sizing, watermark
+from panewise.operators.readings import window_sums
 from panewise.plans.common import (KEEP_LATE, TEN_DAYS_MS, clean_events, load_policy, policy_rows,
                                    watermark_index)
-from panewise.session import fresh_dir, save_table
+from panewise.session import save_table
 from panewise.sources.tables import read_arrivals, read_watermarks
 
 LATENESS_SETTINGS_MS = [0, 60_000, 600_000, 3_600_000, 21_600_000, 86_400_000, 864_000_000]
@@ -107,21 +108,18 @@ def run_watermark_stalls(spark: SparkSession, root: str) -> DataFrame:
     return watermark.watermark_stalls(read_watermarks(spark, root))
 
 
+def run_open_window_state(spark: SparkSession, root: str) -> DataFrame:
+    """State that 100 s windows need without lateness and with an hour, a day
+    and ten days of it."""
+    return sizing.open_window_state(clean_events(spark, root), watermark_index(spark, root), [0, 3_600_000, 86_400_000, TEN_DAYS_MS])
 
-def run_upsert_window_totals(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Per-key 100 s window totals kept up to date by merging the log in
-    hourly arrival batches.  Here the hours up to the median arrival are
-    merged first, then the whole log is merged again: the hours already
-    recorded are skipped, so each event is counted once."""
-    from panewise.operators.scan import floor_div
-    from panewise.operators.upsert import merge_window_totals, read_window_totals
-
-    table_dir = table_dir or fresh_dir(spark, "window-totals")
-    index = watermark_index(spark, root)
-    rows = read_arrivals(spark, root).withColumn("batch_hour", floor_div(F.col("arrival_ms"), 3_600_000))
-    median = rows.agg(F.percentile_approx("batch_hour", 0.5)).first()[0]
-    if median is not None:
-        merge_window_totals(spark, table_dir, rows.filter(F.col("batch_hour") <= median), "batch_hour",
-                            index, 100_000, TEN_DAYS_MS)
-    merge_window_totals(spark, table_dir, rows, "batch_hour", index, 100_000, TEN_DAYS_MS)
-    return read_window_totals(spark, table_dir)[0]
+
+def run_watermark_delay_choice(spark: SparkSession, root: str) -> DataFrame:
+    """Losses and waits of 100 s windows for watermark delays up to six hours."""
+    return sizing.watermark_delay_choice(clean_events(spark, root), [0, 10_000, 60_000, 600_000, 3_600_000, 21_600_000])
+
+
+def run_window_temperature_sums(spark: SparkSession, root: str) -> DataFrame:
+    """The temperatures that devices report, per key and 100 s window."""
+    sums = window_sums(read_arrivals(spark, root), watermark_index(spark, root), "temp_c")
+    return sums.withColumnsRenamed({"sum": "temp_sum", "mean": "temp_mean"})

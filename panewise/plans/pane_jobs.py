@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from panewise.functions.labels import pane_csv_line, window_label
 from panewise.operators import analytics, panes, report
 from panewise.operators.lateness import with_fixed_window
+from panewise.operators.watermark import WatermarkIndex
 from panewise.operators.sessions import session_policy_panes
 from panewise.plans.common import (KEEP_LATE, SESSION_STAGED_COUNT, SESSION_WATERMARK, DROP_LATE,
                                    TEN_DAYS_MS, Policy, clean_events, load_policy, watermark_index)
+from panewise.session import materialize
 
 MINUTE_WINDOW_MS = 100_000
 
@@ -107,7 +109,10 @@ def run_running_emitted(spark: SparkSession, root: str) -> DataFrame:
 
 def policy_panes(spark: SparkSession, root: str, policy: Policy) -> DataFrame:
     """All labelled panes of ``policy`` on the log (fixed or session)."""
-    c, idx = clean_events(spark, root), watermark_index(spark, root)
+    return _policy_panes(clean_events(spark, root), watermark_index(spark, root), policy)
+
+
+def _policy_panes(c: DataFrame, idx: WatermarkIndex, policy: Policy) -> DataFrame:
     if policy.window_kind == "session":
         return session_policy_panes(c, idx, policy)
     return panes.fixed_policy_panes(c, idx, policy.size_ms, policy.allowed_lateness_ms,
@@ -143,16 +148,29 @@ def run_session_watermark(spark: SparkSession, root: str) -> DataFrame:
 def policy_report(spark: SparkSession, root: str, policy_id: int = KEEP_LATE) -> DataFrame:
     """Eight-field report rows of a policy's panes, with key and window."""
     p = load_policy(spark, root, policy_id)
-    pn = policy_panes(spark, root, p)
+    events = materialize(clean_events(spark, root).select("event_id", "key", "event_ms", "arrival_ms"), "events")
+    pn = _policy_panes(events, watermark_index(spark, root), p)
     if "window_end_ms" not in pn.columns:
         pn = pn.withColumn("window_end_ms", F.col("window_start_ms") + p.size_ms)
-    return report.pane_report(clean_events(spark, root), pn)
+    return report.pane_report(events, pn, by_event=p.window_kind == "session" or p.count_thresholds is not None)
 
 
 def run_pane_report(spark: SparkSession, root: str, policy_id: int = KEEP_LATE) -> DataFrame:
     return policy_report(spark, root, policy_id)
 
 
+def run_fixed_keep_late_report(spark: SparkSession, root: str) -> DataFrame:
+    """The keep-late policy's panes of all keys in one firing order."""
+    return policy_report(spark, root, KEEP_LATE).select("firing_index", "key", "window_start_ms", *report.REPORT_COLUMNS[1:])
+
+
+def run_count_or_delay_panes(spark: SparkSession, root: str, count: int = 3, delay_ms: int = 5_000) -> DataFrame:
+    """Early results after ``count`` new events or ``delay_ms``, whichever
+    comes first; an on-time result and late corrections for ten days."""
+    return panes.fixed_policy_panes(clean_events(spark, root), watermark_index(spark, root), MINUTE_WINDOW_MS, TEN_DAYS_MS,
+                                    early_delay_ms=delay_ms, thresholds=[count]).select(*panes.PANE_COLUMNS[:7])
+
+
 def run_pane_csv_line(spark: SparkSession, root: str, policy_id: int = KEEP_LATE) -> DataFrame:
     r = policy_report(spark, root, policy_id)
     return r.select("firing_index", pane_csv_line().alias("line"))

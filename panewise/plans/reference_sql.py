@@ -13,6 +13,7 @@ STATEMENT_FILES: dict[str, str] = {
     "accumulating_panes": "accumulated_sizes_by_arrival.sql",
     "aggregate_panes": "on_time_pane_summaries.sql",
     "backlog_watermark": "backlog_watermark_estimates.sql",
+    "clean_table_loads": "clean_events_by_load.sql",
     "clock_skew_rows": "events_ahead_of_arrival.sql",
     "closing_panes": "staged_count_closing_panes.sql",
     "count_ingested": "ingested_per_key.sql",
@@ -40,6 +41,7 @@ STATEMENT_FILES: dict[str, str] = {
     "lost_event_list": "lost_events_ten_second_windows.sql",
     "minimal_lateness_search": "least_lateness_for_target_loss.sql",
     "on_time_panes": "on_time_pane_sizes.sql",
+    "open_window_state": "open_windows_by_hour.sql",
     "order_events": "events_in_event_time_order.sql",
     "out_of_order_rate": "out_of_order_share_by_key.sql",
     "pane_flags": "staged_count_pane_flags.sql",
@@ -67,11 +69,13 @@ STATEMENT_FILES: dict[str, str] = {
     "upsert_window_totals": "window_totals_first_deliveries.sql",
     "validate_arrivals": "rejected_deliveries.sql",
     "validate_watermarks": "watermark_step_checks.sql",
+    "watermark_delay_choice": "losses_and_waits_by_watermark_delay.sql",
     "watermark_lag_series": "watermark_lag_by_hour.sql",
     "watermark_stalls": "watermark_stall_periods.sql",
     "window_corrections": "late_corrections_per_window.sql",
     "window_label": "window_labels_iso.sql",
     "window_loss_report": "window_loss_by_key_and_window.sql",
+    "window_temperature_sums": "temperatures_by_window.sql",
 }
 
 

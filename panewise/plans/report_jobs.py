@@ -13,7 +13,7 @@ from panewise.operators.scan import running_aggregate
 from panewise.plans.common import KEEP_LATE, SESSION_STAGED_COUNT, clean_events
 from panewise.plans.pane_jobs import policy_report
 from panewise.session import fresh_dir, save_table
-from panewise.sources.report_files import read_report_text, write_report_text
+from panewise.sources.report_files import read_report_text, write_report_text, written_batches
 from panewise.sources.tables import read_report_lines
 
 BATCH_LINES = 60
@@ -84,6 +84,12 @@ def run_write_pane_report(spark: SparkSession, root: str, policy_id: int = KEEP_
     return read_report_text(spark, run_dir)
 
 
+def run_written_report_files(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the keep-late policy's report; list what each day's and batch's
+    file holds."""
+    return written_batches(spark, write_pane_report(spark, policy_report(spark, root, KEEP_LATE), out_root))
+
+
 def run_windowed_report_run(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The end-to-end report job: 5 s sessions with staged counts, the
     report written as daily text batches, and an audit of events ingested

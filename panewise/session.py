@@ -80,11 +80,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return made.getFileSystem(spark._jsc.hadoopConfiguration()).exists(made)
+
+
 def save_table(df: DataFrame, folder: str | None, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as the table ``name`` of ``folder`` (without one, of a new
-    folder under the checkpoint root) and read it back.  A table that is
-    already there stays as it is, so a job can be run again; new input takes a
-    new folder."""
-    path = f"{folder or fresh_dir(df.sparkSession, name)}/{name}"
+    folder under the checkpoint root) and read it back.
+
+    A finished table stays as it is, so a job can be run again; new input takes
+    a new folder.  What an aborted write left is not taken for a table, nor
+    touched: the table then gets the next free name, ``name-2`` and so on."""
+    spark = df.sparkSession
+    path = first = f"{folder or fresh_dir(spark, name)}/{name}"
+    tries = 1
+    while _exists(spark, path) and not _exists(spark, f"{path}/_SUCCESS"):
+        tries += 1
+        path = f"{first}-{tries}"
     df.write.mode("ignore").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -42,3 +42,13 @@ def read_report_text(spark: SparkSession, run_dir: str) -> DataFrame:
         F.row_number().over(w).cast("int").alias("line_no"),
         F.col("value").alias("line"))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_LINES_SCHEMA.fields])
+
+
+def written_batches(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Per day and batch of a run folder: its files, their lines, and the first
+    and the last line by firing index."""
+    lines = spark.read.schema("value string, day date, batch int").text(run_dir).select("day", "batch", "value", "_metadata.file_path")
+    fired = F.split_part("value", F.lit(","), F.lit(1)).cast("long")
+    return lines.groupBy("day", "batch").agg(
+        F.count_distinct("file_path").alias("files"), F.count(F.lit(1)).alias("lines"),
+        F.min_by("value", fired).alias("first_line"), F.max_by("value", fired).alias("last_line"))

@@ -60,8 +60,7 @@ def fixed_panes(arrivals: pd.DataFrame, steps: pd.DataFrame, size: int, lateness
             last = size_at
             i = size_at
         if pre:
-            same = close == expire
-            panes.append((close, "ON_TIME", len(pre), len(pre) - last, same))
+            panes.append((close, "ON_TIME", len(pre), len(pre) - last, close is None or lateness == 0))
             last = len(pre)
         if fires_late and close is not None:
             for t in sorted(set(a for a in arr if a >= close)):

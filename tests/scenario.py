@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from panewise.sources.tables import ARRIVALS_SCHEMA, WATERMARK_SCHEMA
 
 EPOCH = 1_486_118_250_000
-INFINITE = 10 ** 15
 
 
 def scenario(spark: SparkSession, key: str = "k1", id_offset: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -27,5 +26,4 @@ def scenario(spark: SparkSession, key: str = "k1", id_offset: int = 0) -> tuple[
         rows.append((id_offset + 51 + j, key, (51 + j) % 10, EPOCH + 1000 * (j + 1) + 700, True,
                      EPOCH + arrival, id_offset + 50 + j, None))
         steps.append((EPOCH + arrival + 2000, EPOCH + max(on_time_times) + 4000 + 2000 * j))
-    steps.append((EPOCH + 125_000, INFINITE))
     return (spark.createDataFrame(rows, ARRIVALS_SCHEMA), spark.createDataFrame(steps, WATERMARK_SCHEMA))

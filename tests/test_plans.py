@@ -1,5 +1,6 @@
-"""Plan checks: the fixed-window table path stays in the JVM, and reads
-only the columns it needs from the event log."""
+"""Plan checks: the fixed-window table path stays in the JVM but for one pass
+over sorted counts where triggers depend on each other, and reads only the
+columns it needs from the event log."""
 
 from panewise.operators.clean import first_deliveries
 from panewise.operators.lateness import late_loss_audit
@@ -10,7 +11,7 @@ from panewise.plans.common import watermark_index
 from panewise.sources.tables import read_arrivals
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
-                "PythonUDF", "AggregateInPandas")
+                "PythonUDF", "AggregateInPandas", "MapInArrow")
 
 
 def _plan(df) -> str:
@@ -22,10 +23,12 @@ def test_fixed_window_path_has_no_python(spark, data_dir):
     clean = first_deliveries(read_arrivals(spark, root))
     idx = watermark_index(spark, root)
     for df in (window_arrivals(clean, idx, 100_000, 864_000_000, with_ids=True, reuse=False),
-               pj.run_fixed_keep_late(spark, root), pj.run_fixed_drop_late(spark, root),
                late_loss_audit(clean, idx)):
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES), plan
+    for df in (pj.run_fixed_keep_late(spark, root), pj.run_fixed_drop_late(spark, root)):
+        plan = _plan(df)
+        assert [node for node in PYTHON_NODES if node in plan] == ["MapInArrow"] and plan.count("MapInArrow") == 1, plan
 
 
 def test_session_path_uses_python_per_partition(spark, data_dir):

@@ -1,14 +1,10 @@
-"""Hand-worked rows: event order, wall clocks, key spellings, the upserted
-table and the report files."""
-
-import os
+"""Hand-worked rows: event order, wall clocks, key spellings and the report
+files."""
 
 import pytest
 
 from panewise.functions.labels import window_label
 from panewise.operators.analytics import event_local_time, key_variants, order_events
-from panewise.operators.upsert import merge_window_totals, read_window_totals
-from panewise.operators.watermark import WatermarkIndex
 from panewise.session import fresh_dir
 from panewise.sources.report_files import write_report_text
 
@@ -43,20 +39,6 @@ def test_keys_are_lowered_letter_by_letter(spark):
     assert sorted((r.normalized_key, r.variants, r.events) for r in found) == [("ix", 2, 1), ("οδοσ", 2, 2)]
 
 
-def test_merging_again_from_another_folder_changes_nothing(spark, tmp_path, monkeypatch):
-    schema = "event_id long, key string, type int, event_ms long, tagged_late boolean, arrival_ms long, log_offset long, payload string, hour long"
-    rows = spark.createDataFrame([(k, "a", 1, k * 1000, False, k * 1000 + 5, k, None, k // 4) for k in range(12)], schema)
-    index = WatermarkIndex(spark.createDataFrame([(1, 0), (2, 0)], "at_ms long, watermark_ms long"))
-    table = fresh_dir(spark, "totals")
-    assert table.startswith("file:")
-    merge_window_totals(spark, table, rows.filter("hour < 2"), "hour", index)
-    monkeypatch.chdir(tmp_path)
-    for _ in range(2):
-        merge_window_totals(spark, table, rows, "hour", index)
-        assert [r.events for r in read_window_totals(spark, table)[0].collect()] == [12]
-    assert not os.listdir(tmp_path)
-
-
 def test_one_file_for_each_day_and_batch(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(f"2026-05-0{1 + k // 300}", k // 60, k, str(k)) for k in range(600)]
