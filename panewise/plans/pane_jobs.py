@@ -3,6 +3,8 @@ members and the report counters of the staged-count panes."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from panewise.operators.lateness import with_fixed_window
 from panewise.operators.watermark import WatermarkIndex
 from panewise.operators.sessions import session_policy_panes
 from panewise.plans.common import (KEEP_LATE, SESSION_STAGED_COUNT, SESSION_WATERMARK, DROP_LATE,
-                                   TEN_DAYS_MS, Policy, clean_events, load_policy, watermark_index)
+                                   TEN_DAYS_MS, Policy, clean_events, load_policy, policy_rows,
+                                   watermark_index)
 from panewise.session import materialize
 
 MINUTE_WINDOW_MS = 100_000
@@ -145,6 +148,18 @@ def run_session_watermark(spark: SparkSession, root: str) -> DataFrame:
         "phase", "tie_event_id")
 
 
+def run_session_pane_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per session policy and timing: panes, the events new in them and the
+    sizes of their sessions."""
+    events, index = materialize(clean_events(spark, root).select("event_id", "key", "event_ms", "arrival_ms"), "events"), watermark_index(spark, root)
+    panes_of = [session_policy_panes(events, index, p).withColumn("policy_id", F.lit(p.policy_id).cast("long"))
+                for p in policy_rows(spark, root) if p.window_kind == "session"]
+    if not panes_of:
+        return spark.createDataFrame([], "policy_id long, timing string, panes long, new_events long, pane_events long")
+    return reduce(DataFrame.unionByName, panes_of).groupBy("policy_id", "timing").agg(
+        F.count(F.lit(1)).alias("panes"), F.sum("new_rows").alias("new_events"), F.sum("pane_size").alias("pane_events"))
+
+
 def policy_report(spark: SparkSession, root: str, policy_id: int = KEEP_LATE) -> DataFrame:
     """Eight-field report rows of a policy's panes, with key and window."""
     p = load_policy(spark, root, policy_id)

@@ -63,6 +63,7 @@ STATEMENT_FILES: dict[str, str] = {
     "stream_dedupe_events": "first_deliveries.sql",
     "stream_drop_late_counts": "admitted_window_counts_no_lateness.sql",
     "stream_late_monitor": "late_arrivals_per_minute.sql",
+    "stream_restart_window_counts": "admitted_window_counts_ten_days.sql",
     "stream_session_counts": "admitted_session_counts.sql",
     "stream_window_counts": "admitted_window_counts_ten_days.sql",
     "top_late_keys": "keys_with_most_late_events.sql",

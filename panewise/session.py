@@ -100,3 +100,10 @@ def save_table(df: DataFrame, folder: str | None, name: str, *partition_by: str)
         path = f"{first}-{tries}"
     df.write.mode("ignore").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of all tables that ``save_table`` finished in ``folder``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
