@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,56 +25,80 @@ from panewise.session import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 WORDS_KEPT = 600_000
+#: Words of letters that normalization leaves as they are but for case, and a full stop or comma.
+LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+PLAIN = LETTERS[:-1] + "[.,]?$"
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
 class WordTokenizer:
     """Token ids of white-space separated words, each encoded once.
 
-    The tokenizer drops white space, lowers case and marks the last token of
-    a word, so many words of letters can be encoded together and told apart
-    afterwards; a comma or full stop behind them is a word of its own.
+    The tokenizer drops white space, lowers case and marks the last token of a
+    word, so ``PLAIN`` words can be encoded together and told apart afterwards;
+    a comma or full stop behind them is a word of its own.  All others are
+    encoded one by one.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > WORDS_KEPT:
-            self.known.clear()
-        stems, other = {}, {".", ","}
-        for word in words:
-            stem = (word[:-1] if word.endswith((".", ",")) else word).lower()
-            if stem.isalpha() and "\u03a3" not in word:  # a capital sigma's lower case depends on its neighbours
-                stems[word] = stem
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}  # of each word in ``starts``, which bound its ids
+        self.starts, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype="<u4")
+        self.learn(["", ".", ","])
+
+    def learn(self, words: list[str]) -> None:
+        plain = pc.match_substring_regex(pa.array(words, pa.string()), LETTERS).to_numpy(zero_copy_only=False)
+        found: list[tuple[list[str], np.ndarray, np.ndarray]] = []
+        alone = [w for w, p in zip(words, plain) if not p]
+        together = [w for w, p in zip(words, plain) if p]
+        parts = [together[at:at + 64] for at in range(0, len(together), 64)]
+        for part, x in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False)):
+            ids = np.array(x.ids, dtype="<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(part):
+                found.append((part, ids, ends))
             else:
-                other.add(word)
-        other = list(other - self.known.keys())
-        for word, x in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[word] = np.array(x.ids, dtype="<u4").tobytes()
-        new = list(set(stems.values()) - self.known.keys())
-        for at in range(0, len(new), 64):
-            part = new[at:at + 64]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
-            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
-            data = ids.tobytes()
-            self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *cuts], cuts))
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + (self.known[word[-1]] if word[-1] in ".," else b"")
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*split)
-        if new := words - self.known.keys():
-            self.learn(new if len(self.known) + len(new) <= WORDS_KEPT else words)
-        for words in split:
-            yield np.frombuffer(b"".join([self.known[w] for w in words]), dtype="<u4")
-
-
-def _word_ids(path: str, texts: list[str]) -> Iterator[np.ndarray]:
+                alone += part
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
+        found.append((alone, np.array([i for ids in encoded for i in ids], dtype="<u4"), np.cumsum([len(ids) for ids in encoded], dtype=np.int64)))
+        for part, ids, ends in found:
+            self.places.update(zip(part, range(len(self.places), len(self.places) + len(part))))
+        shift = np.cumsum([len(self.ids), *(len(ids) for _, ids, _ in found)])
+        self.starts = np.concatenate([self.starts, *(ends + at for (_, _, ends), at in zip(found, shift))])
+        self.ids = np.concatenate([self.ids, *(ids for _, ids, _ in found)])
+
+    def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        plain = pc.match_substring_regex(words.dictionary, PLAIN)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words.dictionary, ".,")), words.dictionary).dictionary_encode()
+        known = stems.dictionary.to_pylist()
+        places = list(map(self.places.get, known))
+        if new := [w for w, at in zip(known, places) if at is None]:
+            if len(self.places) + len(new) > WORDS_KEPT:
+                self.forget()
+                new = [w for w in known if w not in self.places]
+            self.learn(new)
+            places = [self.places[w] for w in known]
+        first = np.array(places, dtype=np.int64)[stems.indices.to_numpy()]
+        second = np.full(len(first), self.places[""])
+        for mark in ".,":
+            second[pc.and_(plain, pc.ends_with(words.dictionary, mark)).to_numpy(zero_copy_only=False)] = self.places[mark]
+        unit = np.stack([first, second], axis=1)[words.indices.to_numpy()].ravel()
+        sizes = self.starts[unit + 1] - self.starts[unit]
+        upto = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(self.starts[unit] - upto[:-1], sizes) + np.arange(upto[-1])]
+        cuts = upto[2 * (split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py())]
+        return (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+
+
+def _word_ids(path: str, texts: pa.StringArray) -> Iterator[np.ndarray]:
     if path not in _tokenizers:
         _tokenizers[path] = WordTokenizer(path)
     return _tokenizers[path].encode(texts)
@@ -86,7 +111,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bo
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows = batch.slice(at, 500), []
-                texts = [t or "" for t in part.column("text").to_pylist()]
+                texts = part.column("text").fill_null("")
                 for doc, ids in zip(part.column("doc_id").to_pylist(), _word_ids(tokenizer, texts)):
                     ids = np.append(ids, np.uint32(0)).astype("<u4")
                     for n, start in enumerate(range(0, len(ids), capacity)):
@@ -142,7 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_i
     spark = docs.sparkSession
     pieces = materialize(tokenize_pieces(docs, tokenizer, capacity, with_ids), "pieces")
     # Ranks within a length: counted in shares, so a length that most pieces have is spread over tasks.
-    shares = max(1, pieces.count() // 50_000)
+    shares = max(64, pieces.count() // 50_000)
     share = F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(shares)).cast("int")
     pieces = pieces.withColumn("share", share)
     sums = Window.partitionBy("length").orderBy("share")

@@ -23,7 +23,7 @@ PIECES = "key long, content long, doc_id long, start int, size int, again boolea
 
 
 def text_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Cut an Arrow batch with ``doc_id`` and binary ``text``, taken by id,
+    """Cut an Arrow batch with ``doc`` and binary ``text``, taken by id,
     into blocks of (row numbers, bytes of these rows, end of each in them)."""
     text = batch.column("text")
     if text.null_count:
@@ -48,8 +48,7 @@ def _joined(text: pa.BinaryArray, sizes: np.ndarray, rows: list[int]) -> tuple[n
 
 
 def ids_of(batch: pa.RecordBatch) -> np.ndarray:
-    """Document ids, a null one as the greatest (so it is never the first)."""
-    return batch.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
+    return batch.column("doc").to_numpy(zero_copy_only=False)
 
 
 def pieces_batch(key, content, doc_id, start, size) -> pa.RecordBatch:
@@ -94,12 +93,17 @@ def with_places(docs: DataFrame, places: DataFrame, how: str = "left") -> DataFr
     """The documents, each with the starts and sizes of its own places."""
     own = (places.groupBy(F.col("doc_id").alias("place_doc"))
            .agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("places")))
-    joined = docs.join(own, F.coalesce(docs["doc_id"], F.lit(2 ** 63 - 1)) == own["place_doc"], how)
+    joined = docs.join(own, docs["doc"] == own["place_doc"], how)
     return joined.select(*docs.columns, F.col("places.start").alias("starts"), F.col("places.size").alias("sizes"))
 
 
 def document_bytes(docs: DataFrame, rest: bool = False) -> DataFrame:
-    """(doc_id, text as UTF-8 bytes), the only columns that the operators
-    need; with ``rest`` all columns follow but the text, as one struct."""
+    """(doc_id, doc, text as UTF-8 bytes), the only columns that the operators
+    need; with ``rest`` all columns follow but the text, as one struct.
+
+    ``doc`` orders the documents and tells them apart: it is the id, or for
+    documents without one a number above all ids that follows from the text."""
     others = [F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")] if rest else []
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), *others)
+    unnamed = F.lit(2 ** 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc"),
+                       F.col("text").cast("binary").alias("text"), *others)

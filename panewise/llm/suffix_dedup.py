@@ -162,7 +162,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Returns (doc_id, n_bytes, removed: spans of start and length, kept: the
     remaining bytes).  Strings are judged on the input and never cross
-    documents.  A null text is empty; a null id counts as the greatest; rows
+    documents.  A null text is empty; a null id counts as greater than any other; rows
     that repeat an id with its text are judged alike, each keeping its first
     places.  Other columns are ignored.  ``length`` is at least 32.
     """

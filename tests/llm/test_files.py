@@ -2,13 +2,15 @@
 
 import hashlib
 import os
+import unicodedata
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from panewise.llm.packing import pack_documents, plan_patterns
+from panewise.llm.packing import WordTokenizer, pack_documents, plan_patterns
 from panewise.llm.warc import archive_index, read_archives, write_archives
 from panewise.session import fresh_dir
 
@@ -45,6 +47,14 @@ def test_patterns_use_every_length_once():
         assert sum(t for _, t in patterns) <= 1.3 * sum(k * c for k, c in counts.items()) / capacity + 1
 
 
+def test_every_character_in_a_sentence_has_the_ids_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    signs = [chr(c) for c in range(0x20000) if unicodedata.category(chr(c))[0] in "LMNPSZC" and not 0xD800 <= c < 0xE000]
+    texts = [f"hello {c} world a{c}b, again{c}. x" for c in signs]
+    plain = Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)
+    assert [x.tolist() for x in WordTokenizer(path).encode(pa.array(texts))] == [x.ids for x in plain]
+
+
 def test_packed_pieces_hold_every_token(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Hello, World. it's A.B 12 ... İstanbul ΟΔΟΣ, tab\there", None, "", "word " * 5000, "éa Å x,. <|endoftext|>"] + \

@@ -73,3 +73,19 @@ def test_short_and_periodic_passages_go_up_to_their_ends(spark):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_strings(empty).count() == remove_repeated_passages(empty).count() == 0
+
+
+def test_documents_without_an_id_have_places_of_their_own(spark):
+    rows = [(None, words(300 + k, 60), "s", 1, 2) for k in range(5)] + [(1, words(300, 60), "s", 1, 2)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    assert sorted(bytes(r.kept).decode() for r in remove_repeated_strings(docs).collect()) == sorted([""] + [r[1] for r in rows[:0:-1]])
+    assert sorted(r.text for r in remove_repeated_passages(docs).collect()) == sorted([""] + [r[1] for r in rows[:0:-1]])
+
+
+def test_removal_is_about_that_of_a_plain_scan(spark):
+    # Short matches may be missed and words are kept whole, so it can only remove less, and not much less.
+    rows = documents()
+    plain = plain_removal(rows, 100)
+    for parts in (1, 4):
+        for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(parts)).collect():
+            assert len(plain[r.doc_id]) <= len((r.text or "").encode()) <= len(plain[r.doc_id]) + 150
