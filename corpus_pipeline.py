@@ -41,8 +41,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """Token ids of the documents and their places in training sequences."""
+    return packing.pack_documents(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [
