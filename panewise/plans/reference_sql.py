@@ -60,6 +60,7 @@ STATEMENT_FILES: dict[str, str] = {
     "session_windows": "event_session_bounds.sql",
     "sorted_pane_times": "on_time_pane_event_times.sql",
     "staged_count_panes": "staged_count_pane_positions.sql",
+    "stream_change_files": "changed_totals_by_hour.sql",
     "stream_dedupe_events": "first_deliveries.sql",
     "stream_drop_late_counts": "admitted_window_counts_no_lateness.sql",
     "stream_late_monitor": "late_arrivals_per_minute.sql",

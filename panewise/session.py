@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,25 +86,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return made.getFileSystem(spark._jsc.hadoopConfiguration()).exists(made)
 
 
-def save_table(df: DataFrame, folder: str | None, name: str, *partition_by: str) -> DataFrame:
-    """Write ``df`` as the table ``name`` of ``folder`` (without one, of a new
-    folder under the checkpoint root) and read it back.
+def write_once(df: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> str:
+    """Have ``write`` put ``df`` into the folder ``path``, unless that was
+    finished before; return where it lies.
 
-    A finished table stays as it is, so a job can be run again; new input takes
-    a new folder.  What an aborted write left is not taken for a table, nor
-    touched: the table then gets the next free name, ``name-2`` and so on."""
-    spark = df.sparkSession
-    path = first = f"{folder or fresh_dir(spark, name)}/{name}"
-    tries = 1
-    while _exists(spark, path) and not _exists(spark, f"{path}/_SUCCESS"):
+    What an aborted write left is neither taken for finished nor touched: the
+    next free name is used then, ``path-2`` and so on."""
+    spark, place, tries = df.sparkSession, path, 1
+    while _exists(spark, place):
+        if _exists(spark, f"{place}/_SUCCESS"):
+            return place
         tries += 1
-        path = f"{first}-{tries}"
-    df.write.mode("ignore").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+        place = f"{path}-{tries}"
+    write(df, place)
+    return place
+
+
+def save_table(df: DataFrame, folder: str | None, name: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as the table ``name`` of ``folder`` (without one, of a new
+    folder under the checkpoint root) and read it back.  A finished table stays
+    as it is, so a job can be run again; new input takes a new folder."""
+    path = write_once(df, f"{folder or fresh_dir(df.sparkSession, name)}/{name}", lambda d, to: d.write.partitionBy(*partition_by).parquet(to))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
-    """The folders of all tables that ``save_table`` finished in ``folder``."""
+    """All folders in ``folder`` that were written to the end."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
     return sorted(f.getPath().getParent().toString() for f in found or [])

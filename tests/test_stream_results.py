@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from panewise.operators.watermark import WatermarkIndex
 from panewise.plans import pane_jobs as pj
 from panewise.plans.common import load_policy, policy_rows
+from panewise.plans import stream_jobs as sj
+from panewise.plans.reference_sql import reference_statements
+from panewise.session import finished_tables, write_once
 from panewise.sources.tables import read_arrivals, read_watermarks
-from panewise.streaming.results import append_results, fired_panes, read_results
+from panewise.streaming.results import append_results, fired_panes, read_results, write_change_files
 from panewise.streaming.sources import read_arrival_stream, replay_log
-from tests.helpers import canonical
+from tests.helpers import canonical, duck
 
 COLUMNS = ["policy_id", "key", "window_start_ms", "pane_index", "fired_at_ms", "timing", "pane_size", "new_rows"]
 
@@ -32,6 +35,19 @@ def test_panes_are_appended_as_they_fire(spark, data_dir, tmp_path):
     assert seen[1] == sorted((r for t in tables for r in canonical(t)), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def test_failed_and_repeated_writes_leave_no_trace(spark, data_dir, tmp_path):
+    root, folder = f"{data_dir}/sf0.001", str(tmp_path)
+    half_written = tmp_path / "results" / "batch-000000001" / "day=2026-05-04" / "hour_start_ms=1777852800000"
+    half_written.mkdir(parents=True)
+    (half_written / "part-0.txt").write_text("{}\n")
+    whole = canonical(sj.run_stream_change_files(spark, root, folder).toPandas())
+    assert {r[2] for r in whole} == {1} and (half_written / "part-0.txt").exists()
+    events = spark.createDataFrame([], "day date, hour_start_ms long, key string, window_start_ms long, total long")
+    for path in finished_tables(spark, f"{folder}/results"):  # a finished batch that comes again
+        assert write_once(events, path, write_change_files) == path
+    assert whole == canonical(duck(root).sql(reference_statements()["stream_change_files"]).df())
+
+
 def test_session_counts_hold_every_kept_event(spark, data_dir):
     from panewise.plans.lateness_jobs import run_policy_comparison
     root = f"{data_dir}/odd"
