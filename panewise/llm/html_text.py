@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-HIDDEN_STYLE = re.compile(r"""\bstyle\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))""", re.I)
+HIDDEN_STYLE = re.compile(r"""(?<![\w-])style\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))""", re.I)
 HIDDEN_FLAG = re.compile(r"""(?:"[^"]*"|'[^']*'|[^"'])*?\shidden(?=[\s=/]|\Z)""", re.I)
-COLSPAN = re.compile(r"""\bcolspan\s*=\s*["']?(\d{1,3})""", re.I)
-START = re.compile(r"""\bstart\s*=\s*["']?(-?\d{1,9})""", re.I)
+COLSPAN = re.compile(r"""(?<![\w-])colspan\s*=\s*["']?(\d{1,3})""", re.I)
+START = re.compile(r"""(?<![\w-])start\s*=\s*["']?(-?\d{1,9})""", re.I)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 
 #: Elements without content, and those whose content is never shown.

@@ -54,6 +54,7 @@ def test_page_layout():
         "A & B\n\none two\n\nthree\n\nfour\n\n- x\n- y\n  1. z"
     assert page_text("<table><tr><th>Name<th>N<tr><td>long name<td>1<tr><td>b<td>22</table>") == "Name       N\nlong name  1\nb          22"
     assert page_text("<p hidden>a</p><p style='display: none'>b</p><script>c</script><title>d</title><pre> e\n  f</pre>") == " e\n  f"
+    assert page_text("<p data-style='display:none'>a</p><ol data-start=5><li>b</ol>") == page_text("<p>a</p><ol><li>b</ol>")
     assert page_text("<div>" * 3000 + "deep" + "</div>" * 10) == "deep"
     assert page_text("a <b c < d") == "a <b c < d" and page_text("<!-- x") == ""
 
