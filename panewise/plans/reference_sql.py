@@ -58,6 +58,7 @@ STATEMENT_FILES: dict[str, str] = {
     "running_ingested": "staged_count_ingested_so_far.sql",
     "session_gap_sweep": "sessions_per_candidate_gap.sql",
     "session_windows": "event_session_bounds.sql",
+    "silent_device_alerts": "alerts_of_silent_devices.sql",
     "sorted_pane_times": "on_time_pane_event_times.sql",
     "staged_count_panes": "staged_count_pane_positions.sql",
     "stream_change_files": "changed_totals_by_hour.sql",

@@ -1,30 +1,23 @@
-"""A live table of first deliveries, and totals that follow it.
+"""A live table of first deliveries, for files that come in any order.
 
 Every micro-batch is merged into a folder of changes.  An event seen for the
 first time adds a row with ``change`` 1.  If a later-read file holds an
 earlier delivery of a known event, that delivery takes its place: it adds a
-row with 1, and the one it supersedes a row with -1.  Totals are sums over
-changes, so they are right whatever the order and size of the files.
+row with 1, and the one it supersedes a row with -1.
 
-Nothing is dropped by a clock: whether an event counts is decided by the
-watermark log, read anew in each batch, and never by the greatest event time
-seen.  A batch looks only at the changes of lower ones, so a batch that is
-repeated after a restart adds the same rows again, which readers count once.
+Nothing is dropped by a clock.  A batch looks only at the changes of lower ones,
+so a batch that is repeated after a restart adds the same rows again, which
+readers count once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panewise.operators.clean import first_deliveries
-from panewise.operators.lateness import with_fixed_window
-from panewise.operators.watermark import WatermarkIndex
-from panewise.operators.windows import final_sessions
 
 DAY_MS = 86_400_000
 
@@ -52,10 +45,8 @@ def first_delivery_changes(firsts: DataFrame, known: DataFrame) -> DataFrame:
     return met.select(F.explode(F.array_compact(F.array(new, "old"))).alias("c")).select("c.*")
 
 
-def follow_deliveries(stream: DataFrame, folder: str, checkpoint: str,
-                      summarize: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Merge the stream into ``folder``, and with ``summarize`` write what it
-    makes of each batch's changes beside them.
+def follow_deliveries(stream: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Merge the stream into ``folder``.
 
     All deliveries of an event carry the same event time, so a batch is
     compared only with the days that its own events fall on.
@@ -73,9 +64,6 @@ def follow_deliveries(stream: DataFrame, folder: str, checkpoint: str,
              .write.mode("append").partitionBy("event_day").parquet(written))
         finally:
             firsts.unpersist()
-        if summarize:
-            changes = _changes(spark, folder).filter(F.col("batch_id") == batch_id).distinct()
-            summarize(changes).write.mode("append").parquet(f"{folder}/totals/batch_id={batch_id}")
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -85,45 +73,6 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CHANGE_SCHEMA).parquet(f"{folder}/changes")
 
 
-def _totals(spark: SparkSession, folder: str, *keys: str) -> GroupedData:
-    return spark.read.parquet(f"{folder}/totals").dropDuplicates([*keys, "batch_id"]).groupBy(*keys)
-
-
 def read_first_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each event id once, at its first delivery so far."""
     return first_deliveries(_changes(spark, folder)).select(*DELIVERY_SCHEMA.fieldNames())
-
-
-def window_count_changes(changes: DataFrame, index: WatermarkIndex, size_ms: int, lateness_ms: int) -> DataFrame:
-    """How much each key's window count grows; expired events do not count."""
-    admitted = with_fixed_window(changes, index, size_ms, lateness_ms, close=False).filter("admitted")
-    return admitted.groupBy("key", "window_start_ms", "window_end_ms").agg(F.sum("change").alias("events"))
-
-
-def read_window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return (_totals(spark, folder, "key", "window_start_ms", "window_end_ms")
-            .agg(F.sum("events").alias("events")).filter("events > 0"))
-
-
-def minute_count_changes(changes: DataFrame, index: WatermarkIndex, minute_ms: int = 60_000) -> DataFrame:
-    """Per minute of arrival: events, those behind the watermark when they
-    arrived, and those that their producer tagged as late."""
-    late = F.coalesce(F.col("event_ms") < F.col("watermark_ms"), F.lit(False))
-    minute = F.col("arrival_ms") - F.pmod("arrival_ms", F.lit(minute_ms))
-    counted = {"arrivals": F.lit(True), "late": late, "tagged": F.coalesce("tagged_late", F.lit(False))}
-    return index.watermark_at(changes, "arrival_ms", "watermark_ms").groupBy(minute.alias("minute_start_ms")).agg(
-        *[F.sum(F.when(c, F.col("change")).otherwise(0)).alias(name) for name, c in counted.items()])
-
-
-def read_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return (_totals(spark, folder, "minute_start_ms")
-            .agg(*[F.sum(c).alias(c) for c in ("arrivals", "late", "tagged")]).filter("arrivals > 0"))
-
-
-def read_session_counts(spark: SparkSession, folder: str, index: WatermarkIndex, gap_ms: int,
-                        lateness_ms: int) -> DataFrame:
-    """Sessions of the events that had not expired when they arrived, each
-    judged by its own interval before sessions merge."""
-    timed = index.first_reaching(read_first_deliveries(spark, folder), F.col("event_ms") + gap_ms + lateness_ms, "expire_at_ms")
-    admitted = timed.filter("expire_at_ms IS NULL OR arrival_ms < expire_at_ms")
-    return final_sessions(admitted, gap_ms).select("key", "session_start_ms", "session_end_ms", "events")
