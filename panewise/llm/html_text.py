@@ -2,13 +2,16 @@
 
 A tree builder closes elements that the markup leaves open, a renderer walks
 the tree: paragraphs are set apart by blank lines, list items get markers,
-and table cells are padded to common columns.
+and table cells are padded to common columns.  No step of it calls itself, so
+pages may be nested to any depth.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from html import escape, unescape
 
@@ -17,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-HIDDEN_STYLE = re.compile(r"""(?<![\w-])style\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))""", re.I)
+STYLE = re.compile(r"""(?<![\w-])style\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""", re.I)
+NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
 HIDDEN_FLAG = re.compile(r"""(?:"[^"]*"|'[^']*'|[^"'])*?\shidden(?=[\s=/]|\Z)""", re.I)
-COLSPAN = re.compile(r"""(?<![\w-])colspan\s*=\s*["']?(\d{1,3})""", re.I)
+SPANS = re.compile(r"""(?<![\w-])(col|row)span\s*=\s*["']?(\d{1,5})""", re.I)
 START = re.compile(r"""(?<![\w-])start\s*=\s*["']?(-?\d{1,9})""", re.I)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 
@@ -49,7 +54,8 @@ IMPLIED_ENDS = {
     "tfoot": ("thead tbody tfoot caption", "table"), "body": ("head", "html"),
 } | {tag: ("p", "td th li div table button") for tag in BLOCKS - {"li", "dt", "dd", "option", "tr", "body", "html", "caption"}}
 IMPLIED_ENDS = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in IMPLIED_ENDS.items()}
-DEEPEST = 150  # elements nested deeper become siblings
+#: Tables and list items within this many others are set as plain lines, not padded or indented further.
+LAYOUT_LEVELS = 50
 
 
 @dataclass
@@ -59,20 +65,40 @@ class Element:
     children: list = field(default_factory=list)
     foreign: bool = False  # part of svg or math
 
-    def visible(self) -> bool:
+    def displayed(self) -> bool:
+        """Whether the element and what it holds take part in the layout."""
         a = self.attributes
         return self.tag not in UNSEEN and not (self.foreign and self.tag in UNSEEN_FOREIGN) and not (
-            a and ("hidden" in a.lower() and HIDDEN_FLAG.match(" " + a) or HIDDEN_STYLE.search(a)))
+            a and ("hidden" in a.lower() and HIDDEN_FLAG.match(" " + a) or NOT_DISPLAYED.search(self.style())))
+
+    def style(self) -> str:
+        return next(filter(None, m.groups()), "") if (m := STYLE.search(self.attributes)) else ""
+
+    def shows(self, around: bool) -> bool:
+        """Whether its own text is seen, given that of the element around it."""
+        if not self.attributes or not (found := VISIBILITY.findall(self.style())):
+            return around
+        return found[-1].lower() == "visible"
+
+    def spans(self) -> tuple[int, int]:
+        """Columns and rows that a cell takes; 0 rows: all that follow."""
+        found = {kind.lower(): int(n) for kind, n in SPANS.findall(self.attributes)}
+        return max(1, min(found.get("col", 1), 1000)), found.get("row", 1)
 
 
 def parse(html: str) -> Element:
     """The element tree.  Text stands in it as strings, not yet unescaped."""
     root = Element("#root")
     open_, at = [root], 0
+    tags = Counter()  # of the open elements
+
+    def close(depth: int) -> None:
+        tags.subtract(e.tag for e in open_[depth:])
+        del open_[depth:]
 
     def add_text(text: str) -> None:
         if open_[-1].tag == "head" and not text.isspace():
-            open_.pop()
+            close(-1)
         open_[-1].children.append(text)
 
     while m := MARKUP.search(html, at):
@@ -88,24 +114,24 @@ def parse(html: str) -> Element:
                 at = end + 3 if end >= 0 else len(html)
             continue
         if m[1] or m[4]:
-            for depth in range(len(open_) - 1, 0, -1):
+            for depth in range(len(open_) - 1, 0, -1) if tags[tag] else ():
                 if open_[depth].tag == tag:
-                    del open_[depth:]
+                    close(depth)
                     break
                 if open_[depth].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
                     break
             continue
         if open_[-1].tag == "head" and tag not in HEAD_CONTENT:
-            open_.pop()
+            close(-1)
         if foreign and tag in ENDS_FOREIGN:
             while open_[-1].foreign and open_[-1].tag not in HOLDS_HTML:
-                open_.pop()
+                close(-1)
             foreign = False
         if tag in IMPLIED_ENDS:
             ends, within = IMPLIED_ENDS[tag]
-            for depth in range(len(open_) - 1, 0, -1):
+            for depth in range(len(open_) - 1, 0, -1) if any(tags[t] for t in ends) else ():
                 if open_[depth].tag in ends:
-                    del open_[depth:]
+                    close(depth)
                     break
                 if open_[depth].tag in within:
                     break
@@ -117,8 +143,9 @@ def parse(html: str) -> Element:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             element.children.append(html[at:end.start() if end else len(html)])
             at = end.end() if end else len(html)
-        elif tag not in VOID and len(open_) < DEEPEST:
+        elif tag not in VOID:
             open_.append(element)
+            tags[tag] += 1
     if at < len(html):
         add_text(html[at:])
     return root
@@ -145,92 +172,132 @@ class Lines:
         self.done += lines
 
 
-def render(element: Element, out: Lines) -> None:
+def finish(steps: Generator) -> list[str] | None:
+    """Run steps that yield further steps and wait for what those return."""
+    waiting, result = [steps], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
+
+def render(element: Element, out: Lines, shown: bool, level: int) -> Generator:
+    """Add what an element holds; ``shown`` tells if its own text is seen,
+    ``level`` how many tables and list items are around it."""
     number = None
     if element.tag == "ol":
         number = int(m[1]) if (m := START.search(element.attributes)) else 1
     for child in element.children:
         if isinstance(child, str):
-            out.inline.append(unescape(child).replace("\xa0", " ") if "&" in child or "\xa0" in child else child)
+            if shown:
+                out.inline.append(unescape(child).replace("\xa0", " ") if "&" in child or "\xa0" in child else child)
             continue
         tag = child.tag
-        if not child.visible():
+        if not child.displayed():
             continue
         if tag == "br":
             out.end()
             continue
+        seen = child.shows(shown)
         if tag not in BLOCKS:
-            render(child, out)
+            yield render(child, out, seen, level)
             if tag in ("td", "th") or child.foreign and tag == "text":  # a cell outside a table, a label in a drawing
                 out.inline.append(" ")
             continue
         apart = tag in PARAGRAPHS and not (tag in ("ul", "ol") and element.tag == "li")
         out.end(apart)
-        if tag == "table":
-            out.add(table_lines(child))
-        elif tag == "pre":
-            out.add(unescape(plain_text(child)).strip("\n").split("\n"))
-        elif tag == "li":
-            inner = lines_of(child)
+        if tag == "pre":
+            pieces: list[str] = []
+            yield preformatted(child, pieces, seen)
+            if text := "".join(pieces).strip("\n"):
+                out.add(text.split("\n"))
+        elif tag == "table" and level < LAYOUT_LEVELS:
+            out.add((yield table_lines(child, seen, level + 1)))
+        elif tag == "li" and level < LAYOUT_LEVELS:
+            inner = yield lines_of(child, seen, level + 1)
             mark = "- " if number is None else f"{number}. "
             number = number and number + 1
             out.add([(mark if k == 0 else " " * len(mark) if line else "") + line for k, line in enumerate(inner)])
         else:
-            render(child, out)
+            yield render(child, out, seen, level)
         out.end(apart)
 
 
-def lines_of(element: Element) -> list[str]:
+def lines_of(element: Element, shown: bool = True, level: int = 0) -> Generator:
     out = Lines()
-    render(element, out)
+    yield render(element, out, shown, level)
     out.end()
     return out.done
 
 
-def plain_text(element: Element) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else plain_text(c) if c.visible() else ""
-                   for c in element.children)
-
-
-def table_lines(table: Element) -> list[str]:
+def preformatted(element: Element, pieces: list[str], shown: bool) -> Generator:
+    """Text as it stands in the source; blocks begin and end lines."""
+    for child in element.children:
+        if isinstance(child, str):
+            if shown and child:
+                pieces.append(unescape(child))
+        elif child.tag == "br":
+            pieces.append("\n")
+        elif child.displayed():
+            ends = ["\n"] if child.tag in BLOCKS else []
+            pieces += ends if pieces and not pieces[-1].endswith("\n") else []
+            before = len(pieces)
+            yield preformatted(child, pieces, child.shows(shown))
+            pieces += ends if len(pieces) > before and not pieces[-1].endswith("\n") else []
+            if child.tag in ("td", "th"):
+                pieces.append(" ")
+
+
+def table_lines(table: Element, shown: bool, level: int) -> Generator:
     """Rows of cells padded to common columns; captions and stray text first."""
-    before, rows, work = Element("div"), [], [*reversed(table.children)]
+    before, rows, work = Element("div"), [], [(c, shown) for c in reversed(table.children)]
     while work:
-        child = work.pop()
+        child, seen = work.pop()
         if isinstance(child, str) or child.tag not in ("thead", "tbody", "tfoot", "tr", "td", "th", "colgroup"):
             before.children.append(child)
-        elif not child.visible():
+        elif not child.displayed():
             continue
         elif child.tag in ("td", "th"):  # a cell without a row
-            rows.append([(" ".join(lines_of(child)), 1)])
+            rows.append([(child, child.shows(seen))])
         elif child.tag != "tr":
-            work += reversed(child.children)
+            work += [(c, child.shows(seen)) for c in reversed(child.children)]
         else:
             cells = [c for c in child.children if isinstance(c, Element) and c.tag in ("td", "th")]
             before.children += [c for c in child.children if isinstance(c, str) or c.tag not in ("td", "th")]
-            rows.append([(" ".join(filter(None, lines_of(c))), max(1, int(m[1])) if (m := COLSPAN.search(c.attributes)) else 1)
-                         for c in cells if c.visible()])
-    widths: list[int] = []
-    for row in rows:
+            rows.append([(c, c.shows(child.shows(seen))) for c in cells if c.displayed()])
+    placed, taken = [], {}  # cells as (row, column, columns, text); the row from which each column is free again
+    for r, row in enumerate(rows):
         column = 0
-        for text, span in row:
-            widths += [0] * (column + span - len(widths))
-            if span == 1:
-                widths[column] = max(widths[column], len(text))
-            column += span
-    lines = lines_of(before)
-    for row in rows:
-        column, line = 0, ""
-        for text, span in row:
-            line += text.ljust(sum(widths[column:column + span]) + 2 * span)
-            column += span
-        if line.strip():
-            lines.append(line.rstrip())
-    return lines
+        for cell, seen in row:
+            while taken.get(column, 0) > r:
+                column += 1
+            wide, high = cell.spans()
+            placed.append((r, column, wide, " ".join(filter(None, (yield lines_of(cell, seen, level))))))
+            if high != 1:
+                taken |= dict.fromkeys(range(column, column + wide), r + high if high else len(rows))
+            column += wide
+    # Only columns in which a cell begins need room; wide cells widen the last one they cover.
+    begins = sorted({column for _, column, _, _ in placed})
+    widths = [0] * len(begins)
+    reach = [(bisect_left(begins, column), bisect_left(begins, column + wide)) for _, column, wide, _ in placed]
+    for (first, past), text in sorted(zip(reach, (p[3] for p in placed)), key=lambda x: x[0][1] - x[0][0]):
+        widths[past - 1] += max(0, len(text) - sum(widths[first:past]) - 2 * (past - first - 1))
+    starts = [0]
+    for width in widths:
+        starts.append(starts[-1] + width + 2)
+    lines = [""] * len(rows)
+    for (r, _, _, text), (first, _) in zip(placed, reach):
+        if text:
+            lines[r] = lines[r].ljust(starts[first]) + text
+    return (yield lines_of(before, shown, level)) + [line for line in lines if line.strip()]
 
 
 def page_text(html: str) -> str:
-    return "\n".join(lines_of(parse(html)))
+    return "\n".join(finish(lines_of(parse(html))))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -50,15 +50,18 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(set_in * 2 > n).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, code: the fingerprint as a signed bigint) of each document."""
+def fingerprints(docs: DataFrame, shingle: int = 4, rows: bool = False) -> DataFrame:
+    """(doc_id, code: the fingerprint as a signed bigint) of each document,
+    and with ``rows`` its whole row as a struct."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.fromiter((fingerprint(x.as_py(), shingle) for x in batch.column("text")), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes.view(np.int64))], names=["doc_id", "code"])
+            others = {"row": batch.column("row")} if rows else {}
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "code": pa.array(codes.view(np.int64))} | others)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(of, "doc_id long, code long")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
+                        *([F.struct(*docs.columns).alias("row")] if rows else []))
+    return texts.mapInArrow(of, "doc_id long, code long" + (f", row {texts.schema['row'].dataType.simpleString()}" if rows else ""))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -144,6 +147,14 @@ def near_code_links(codes: DataFrame, distance: int) -> DataFrame:
     return map_groups(filed, ["choice", "shared"], links, "a long, b long")
 
 
+def code_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """(code, first_doc, component) of each distinct code in ``prints``."""
+    codes = materialize(prints.groupBy("code").agg(F.min("doc_id").alias("first_doc")), "codes")
+    groups = connected_components(near_code_links(codes, distance))
+    return codes.join(groups, codes["code"] == groups["node"], "left").select(
+        "code", "first_doc", F.coalesce("component", "code").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) of each document.
 
@@ -155,10 +166,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     only if it has no other).  Other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle), "fingerprints")
-    codes = materialize(prints.groupBy("code").agg(F.min("doc_id").alias("first_doc")), "codes")
-    groups = connected_components(near_code_links(codes, distance))
-    named = codes.join(groups, codes["code"] == groups["node"], "left").select(
-        "code", "first_doc", F.coalesce("component", "code").alias("component"))
+    named = code_groups(prints, distance)
     first = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = named.join(first, "component").select(F.col("code").alias("of_code"), "component_id")
     return prints.join(named, prints["code"] == named["of_code"]).select(
@@ -166,8 +174,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 
 def one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without those that are near copies of one with a smaller
-    id.  Rows without an id cannot be told apart and stay."""
-    groups = near_duplicates(docs, shingle, distance)
-    gone = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["copy_id"], "left_anti")
+    """One row of each group of near copies: one with the group's smallest id,
+    or any one if the group has no ids.
+
+    Groups are told apart by their texts, so ids may repeat or be null: equal
+    rows leave one, different texts under one id stay.
+    """
+    held = materialize(fingerprints(docs, shingle, rows=True).withColumn("place", F.monotonically_increasing_id()), "printed-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+    groups = code_groups(held, distance).select(F.col("code").alias("of_code"), "component")
+    first = held.groupBy("code").agg(F.min(order).alias("first"))
+    chosen = first.join(groups, first["code"] == groups["of_code"]).groupBy("component").agg(F.min("first").alias("first"))
+    return held.join(chosen.select(F.col("first.place").alias("chosen")), F.col("place") == F.col("chosen"), "left_semi").select("row.*")

@@ -48,10 +48,20 @@ def test_documents_group_by_fingerprint(spark):
     root = roots(np.bitwise_count(codes[:, None] ^ codes) <= 4)
     want = sorted((r[0], f"{c:016x}", min(rows[j][0] for j in np.flatnonzero(root == k))) for r, c, k in zip(rows, codes, root))
     assert sorted(map(tuple, near_duplicates(docs).collect())) == want
-    assert {r.doc_id for r in one_of_each(docs).collect()} == {c for _, _, c in want}
+    assert sorted(r.doc_id for r in one_of_each(docs).collect()) == sorted({c for _, _, c in want})
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = ("".join(f"{w}{k} " for k in range(40)) for w in "abc")
+    rows = [(1, a), (1, a), (2, a), (None, a), (1, b), (None, c), (None, c), (7, b)]
+    docs = spark.createDataFrame([(*r, "x", 0) for r in rows], "doc_id long, text string, code string, place int")
+    kept = one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == sorted([(1, a), (1, b), (None, c)], key=str)
+    assert one_of_each(docs.limit(0)).count() == 0
+
+
 def test_vectors_as_in_a_full_comparison(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((60, 24))

@@ -59,6 +59,23 @@ def test_page_layout():
     assert page_text("a <b c < d") == "a <b c < d" and page_text("<!-- x") == ""
 
 
+def test_cells_stay_in_their_columns():
+    assert page_text("<table><tr><th colspan=2>A very long header<th>Next<tr><td>a<td>b<td>c</table>") == "A very long header  Next\na  b                c"
+    assert page_text("<table><tr><td rowspan=2>x<td>one<tr><td>two<tr><td>y<td>three</table>") == "x  one\n   two\ny  three"
+    assert page_text("<table><tr><td rowspan=0>x<td>1<tr><td>2<tr><td>3</table>") == "x  1\n   2\n   3"
+    assert page_text("<table><tr><td colspan=900>x<td>1<tr><td>2</table>") == "x  1\n2"
+
+
+def test_deep_and_partly_hidden_pages():
+    inner = "<table><tr><td>a<td>b</table><p hidden>secret</p>"
+    assert page_text("<div>" * 20_000 + inner) == "a  b"
+    assert page_text("<ul><li>" * 3000 + "x <p hidden>secret</p>").split() == ["-"] * 50 + ["x"]
+    assert page_text("<table><tr><td>" * 3000 + "a<td>b<td style='display:none'>secret").split() == ["a", "b"]
+    assert page_text("<div style='visibility:hidden'>a<p>b <b style='visibility: visible'>c</b></div>d") == "c\n\nd"
+    assert page_text("<pre><div>line one</div><div>line two</div></pre>") == "line one\nline two"
+    assert page_text("<pre>a &lt; b\n\n  c<br>d</pre>") == "a < b\n\n  c\nd"
+
+
 def test_open_heads_drawings_and_formulas_hide_no_text():
     assert page_text("<head><title>T</title><p>Hello") == page_text("<head><meta a=b>\n<title>T</title>\nHello") == "Hello"
     assert page_text("<html><head><style>x</style></head><body>a</body>") == "a"
