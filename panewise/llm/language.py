@@ -123,12 +123,14 @@ class LanguageModel:
 def train(texts: list[bytes], labels: list[str], hidden: int = 8, rounds: int = 80, steps: int = 48,
           lanes: int = 384, rate: float = 0.02, seed: int = 11) -> LanguageModel:
     """Fit the network to labelled texts, ``lanes`` random stretches of
-    ``steps`` bytes in each of ``rounds`` rounds (Adam, falling rate)."""
+    ``steps`` bytes in each of ``rounds`` rounds (Adam, falling rate).  Shorter
+    texts are repeated, with a space between, until they fill a stretch."""
     rng, languages = np.random.default_rng(seed), sorted(set(labels))
     model = LanguageModel(languages, *(Direction.random(hidden, len(languages), rng) for _ in range(2)))
     weights = [w for d in (model.ahead, model.behind) for w in (d.by_byte, d.by_state, d.to_class)]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    usable = [(np.frombuffer(t, dtype=np.uint8), languages.index(x)) for t, x in zip(texts, labels) if len(t) >= steps]
+    filled = [t if len(t) >= steps else (t + b" ") * -(-steps // (len(t) + 1)) for t in texts]
+    usable = [(np.frombuffer(t, dtype=np.uint8), languages.index(x)) for t, x in zip(filled, labels)]
     by_class = [g for c in range(len(languages)) if (g := [t for t, k in usable if k == c])]
     kinds = [c for c in range(len(languages)) if any(k == c for _, k in usable)]
     if not usable:
@@ -166,14 +168,17 @@ def learn_languages(docs: DataFrame, sample_rows: int = 2000, excerpt: int = 600
     of each language as there are, and ``excerpt`` characters of each.
 
     These bounds hold for training alone.  Rows without text or language are
-    left out; without any row the model knows no language.
+    left out; without any row the model knows no language.  Rows are chosen by
+    a hash of their text, so the model does not depend on how the table is cut.
     """
     known = docs.filter("lang IS NOT NULL AND length(text) > 0").select("text", "lang")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     share = {k: min(1.0, 1.1 * sample_rows / len(counts) / n) for k, n in counts.items()}
     start = F.expr(f"cast(1 + pmod(xxhash64(text), greatest(length(text) - {excerpt}, 1)) AS int)")
-    rows = (known.sampleBy("lang", share, seed=5).select("lang", F.substring("text", start, F.lit(excerpt)).alias("text"))
-            .limit(2 * sample_rows).collect()) if counts else []
+    chance = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
+    of_language = F.create_map(*[F.lit(x) for pair in sorted(share.items()) for x in pair]) if share else None
+    rows = (known.filter(chance < of_language[F.col("lang")]).select("lang", F.substring("text", start, F.lit(excerpt)).alias("text")).distinct()
+            .orderBy(F.xxhash64("text"), "text", "lang").limit(2 * sample_rows).collect()) if counts else []
     return train([r["text"].encode() for r in rows], [r["lang"] for r in rows], **options)
 
 

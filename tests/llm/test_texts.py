@@ -49,6 +49,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_short_texts_teach_languages_too(spark):
+    rows = [(k, text(k, 4, letters)[:30], lang) for k in range(300) for lang, letters in [(("aa", "abcde"), ("bb", "vwxyz"))[k % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model, again = (learn_languages(d.filter("doc_id < 200"), rounds=30) for d in (docs, docs.repartition(7, "text")))
+    assert (model.ahead.by_byte == again.ahead.by_byte).all()
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs.filter("doc_id >= 200"), model).collect()}
+    assert sum(found[k] == lang for k, _, lang in rows[200:]) >= 97
+
+
 def test_page_layout():
     assert page_text("<h1>A &amp; B</h1>one <b>two</b><p>three<p>four<ul><li>x<li>y<ol><li>z</ol></ul>") == \
         "A & B\n\none two\n\nthree\n\nfour\n\n- x\n- y\n  1. z"
