@@ -49,23 +49,21 @@ def follow_deliveries(stream: DataFrame, folder: str, checkpoint: str) -> Stream
     """Merge the stream into ``folder``.
 
     All deliveries of an event carry the same event time, so a batch is
-    compared only with the days that its own events fall on.
+    compared only with the days that its own events fall on.  Each day's changes
+    lie in as few files as their size allows.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         day = F.floor(F.col("event_ms") / DAY_MS)
-        firsts = first_deliveries(batch.filter("event_id IS NOT NULL")).persist()
-        try:
-            days = [r[0] for r in firsts.select(day).distinct().collect()]
-            known = spark.createDataFrame([], CHANGE_SCHEMA) if batch_id == 0 else _changes(spark, folder)
-            known = first_deliveries(known.filter((F.col("batch_id") < batch_id) & F.col("event_day").isin(days)))
-            written = f"{folder}/changes/batch_id={batch_id}"
-            (first_delivery_changes(firsts, known).withColumn("event_day", day)
-             .write.mode("append").partitionBy("event_day").parquet(written))
-        finally:
-            firsts.unpersist()
-
-    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        firsts = first_deliveries(batch.filter("event_id IS NOT NULL"))
+        known = spark.createDataFrame([], CHANGE_SCHEMA)
+        if batch_id > 0:
+            days = [r[0] for r in batch.filter("event_ms IS NOT NULL").select(day).distinct().collect()]
+            known = _changes(spark, folder).filter((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
+        (first_delivery_changes(firsts, first_deliveries(known)).withColumn("event_day", day).hint("rebalance", "event_day")
+         .write.mode("append").partitionBy("event_day").parquet(f"{folder}/changes/batch_id={batch_id}"))
+
+    return (stream.select(*DELIVERY_SCHEMA.fieldNames()).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
