@@ -1,12 +1,13 @@
 """Hand-worked rows: event order, wall clocks, key spellings and the report
 files."""
 
+import os
 import pytest
 
 from panewise.functions.labels import window_label
 from panewise.operators.analytics import event_local_time, key_variants, order_events
 from panewise.session import fresh_dir
-from panewise.sources.report_files import write_report_text
+from panewise.sources.report_files import write_report_text, written_batches
 
 
 @pytest.fixture(params=["UTC", "America/New_York"])
@@ -47,3 +48,12 @@ def test_one_file_for_each_day_and_batch(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = spark.read.option("recursiveFileLookup", "true").text(path).select("value", "_metadata.file_path").groupBy("file_path").count()
     assert [r["count"] for r in files.collect()] == [60] * 10
+
+
+def test_no_folder_of_a_report_holds_more_than_a_thousand_files(spark):
+    rows = [("2026-05-01", k, k, str(k)) for k in range(2_500)]
+    path = fresh_dir(spark, "report")
+    write_report_text(spark.createDataFrame(rows, "day string, batch int, firing_index int, line string"), path)
+    local = path.removeprefix("file:")
+    assert max(len(folders) + len(files) for _, folders, files in os.walk(local)) == 1_000
+    assert {(r.batch, r.files, r.lines, r.first_line) for r in written_batches(spark, path).collect()} == {(k, 1, 1, str(k)) for k in range(2_500)}
