@@ -9,8 +9,6 @@ log is split into loads leaves no trace.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +19,6 @@ from panewise.operators.scan import floor_div
 from panewise.operators.watermark import WatermarkIndex
 from panewise.sources.tables import ARRIVALS_SCHEMA
 
-DAY_MS = 24 * HOUR_MS
-
 _fields = {f.name: f for f in ARRIVALS_SCHEMA}
 EVENTS = T.StructType([_fields[c] for c in ("event_id", *EVENT_FIELDS, "arrival_ms", "log_offset")])
 DELIVERIES = T.StructType([*EVENTS, T.StructField("deliveries", T.LongType())])
@@ -42,13 +38,6 @@ def read_loaded(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def days_of(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows day by day of arrival, in order: one for each day of the log."""
-    day = floor_div(F.col("arrival_ms"), DAY_MS)
-    for (n,) in rows.select(day.alias("day")).distinct().orderBy("day").collect():
-        yield rows.filter(F.col("arrival_ms").between(n * DAY_MS, (n + 1) * DAY_MS - 1))
-
-
 def load_events(rows: DataFrame, path: str) -> None:
     """Append each event with a time that the table does not hold yet, at its
     first delivery."""

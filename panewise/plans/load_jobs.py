@@ -1,5 +1,6 @@
-"""Jobs that load the event log into kept tables, hour by hour of arrival.  A
-job started again on the same ``folder`` goes on with what is missing."""
+"""Jobs that load the event log into kept tables, by hour of arrival.  All
+hours that wait are loaded together, so a long backlog is read once.  A job started
+again on the same ``folder`` goes on with what is missing."""
 
 from __future__ import annotations
 
@@ -22,27 +23,24 @@ def run_clean_table_loads(spark: SparkSession, root: str, folder: str | None = N
     """Load the clean events; report what each hour's load added, repeated or
     rejected.  Rejected rows are written to a table of their own."""
     folder, rows = folder or fresh_dir(spark, "loads"), read_arrivals(spark, root)
-    for day in loads.days_of(rows):
-        loads.load_events(day, f"{folder}/loaded-events")
+    loads.load_events(rows, f"{folder}/loaded-events")
     save_table(rows.filter("event_ms IS NULL"), folder, "rejected-loads")
     return loads.load_report(rows, loads.read_loaded(spark, f"{folder}/loaded-events", loads.EVENTS))
 
 
 def run_upsert_window_totals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Events of each key's 100 s windows, ten days of lateness allowed."""
-    folder, index = folder or fresh_dir(spark, "loads"), watermark_index(spark, root)
-    for day in loads.days_of(read_arrivals(spark, root)):
-        loads.load_events(day, f"{folder}/loaded-events")
-        events = loads.read_loaded(spark, f"{folder}/loaded-events", loads.EVENTS)
-        loads.load_window_totals(day, events, f"{folder}/window-totals", index, 100_000, TEN_DAYS_MS)
+    folder, index, rows = folder or fresh_dir(spark, "loads"), watermark_index(spark, root), read_arrivals(spark, root)
+    loads.load_events(rows, f"{folder}/loaded-events")
+    events = loads.read_loaded(spark, f"{folder}/loaded-events", loads.EVENTS)
+    loads.load_window_totals(rows, events, f"{folder}/window-totals", index, 100_000, TEN_DAYS_MS)
     return loads.read_window_totals(spark, f"{folder}/window-totals")
 
 
 def run_active_device_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Active devices of each hour, after each hour in which it gained events."""
-    folder, index = folder or fresh_dir(spark, "loads"), watermark_index(spark, root)
-    for day in loads.days_of(read_arrivals(spark, root)):
-        loads.load_events(day, f"{folder}/loaded-events")
-        events = loads.read_loaded(spark, f"{folder}/loaded-events", loads.EVENTS)
-        loads.load_device_sketches(day, events, f"{folder}/device-sketches", index, TEN_DAYS_MS)
+    folder, index, rows = folder or fresh_dir(spark, "loads"), watermark_index(spark, root), read_arrivals(spark, root)
+    loads.load_events(rows, f"{folder}/loaded-events")
+    events = loads.read_loaded(spark, f"{folder}/loaded-events", loads.EVENTS)
+    loads.load_device_sketches(rows, events, f"{folder}/device-sketches", index, TEN_DAYS_MS)
     return loads.read_device_history(spark, f"{folder}/device-sketches")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panewise.operators import loads
 from panewise.plans import load_jobs
-from panewise.sources.tables import read_arrivals
+from panewise.sources.tables import ARRIVALS_SCHEMA, read_arrivals
 from tests import brute_force
 from tests.helpers import canonical
 
@@ -40,3 +40,14 @@ def test_device_history_follows_the_exact_counts(spark, data_dir, tmp_path):
         exact = held.key.nunique()
         assert len(held) == r.events and (held.load == r.arrival_hour_ms).sum() == r.new_events
         assert abs(r.devices - exact) <= 0.05 * exact + 1
+
+
+def test_a_backlog_of_days_is_loaded_at_once(spark, data_dir, tmp_path):
+    day = 86_400_000
+    rows = [(n, "k", 1, n * day, False, n * day + 5, n, None) for n in range(6)]  # made up: an event a day
+    spark.createDataFrame(rows, ARRIVALS_SCHEMA).write.parquet(f"{tmp_path}/event_arrivals.parquet")
+    spark.createDataFrame([(1, 1)], "at_ms long, watermark_ms long").write.parquet(f"{tmp_path}/watermark_steps.parquet")
+    found = load_jobs.run_upsert_window_totals(spark, str(tmp_path), f"{tmp_path}/kept")
+    assert [r.events for r in found.collect()] == [1] * 6
+    written = {f.name.split("-", 2)[2] for f in (tmp_path / "kept" / "loaded-events").glob("part-*")}
+    assert len(written) <= 3  # one load, and the empty table before and after it
