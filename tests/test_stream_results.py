@@ -56,3 +56,9 @@ def test_session_counts_hold_every_kept_event(spark, data_dir):
     sessions = [p.policy_id for p in policy_rows(spark, root) if p.window_kind == "session"]
     assert found.groupby("policy_id").new_events.sum().to_dict() == {p: kept[p] for p in sessions}
     assert (found.pane_events >= found.new_events).all()
+
+
+def test_a_replayed_part_is_written_by_many_tasks(spark, data_dir, tmp_path):
+    rows = read_arrivals(spark, f"{data_dir}/sf0.001")
+    replay_log(rows.repartition(4), f"{tmp_path}/log", 2, 0, 1)
+    assert len(list((tmp_path / "log").glob("part-*.parquet"))) == 4
