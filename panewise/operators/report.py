@@ -16,25 +16,23 @@ is tied to one event, the events are first counted by arrival instant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panewise.functions.labels import pane_csv_line, window_label
 from panewise.operators.scan import LONG_MAX, global_scan
+from panewise.session import materialize
 
 REPORT_COLUMNS = ["firing_index", "window_label", "is_first", "is_last", "timing", "n_before",
                   "n_after", "pane_size"]
 
 
-def _order(time: Column, phase: Column, tie: Column, probe: Column, key: Column, start: Column) -> list[Column]:
-    return [time, phase, tie, probe, key, start]
-
-
 def report_counters(clean: DataFrame, panes: DataFrame, by_event: bool = True) -> DataFrame:
     """Add ``firing_index``, ``n_before`` and ``n_after`` to ``panes``
     (which need key, window_start_ms, pane_index, fired_at_ms, phase,
     tie_event_id, new_rows).  Without ``by_event``, all events of an instant
     come before or after a pane together."""
+    panes = materialize(panes, "panes")  # firing them again for the range bounds would double the work
     t = F.coalesce(F.col("fired_at_ms"), F.lit(LONG_MAX))
     pane_rows = panes.select(
         "*", t.alias("__t"), F.lit(1).alias("__probe"), F.lit(0).cast("long").alias("__ingest"),
@@ -46,11 +44,10 @@ def report_counters(clean: DataFrame, panes: DataFrame, by_event: bool = True) -
         F.lit(0).alias("__probe"), F.col("count").alias("__ingest"),
         F.lit(0).cast("long").alias("__fire"), F.lit(0).cast("long").alias("__emit"))
     union = pane_rows.unionByName(event_rows, allowMissingColumns=True)
-    order = _order(F.col("__t"), F.col("phase"), F.col("tie_event_id"), F.col("__probe"),
-                   F.col("key"), F.col("window_start_ms"))
+    order = ["__t", "phase", "tie_event_id", "__probe", "key", "window_start_ms"]
     scanned = global_scan(union, order, [("__ingest", "n_before"), ("__fire", "firing_index"),
-                                         ("__emit", "n_after")])
-    return scanned.filter(F.col("__probe") == 1).drop("__t", "__probe", "__ingest", "__fire", "__emit")
+                                         ("__emit", "n_after")], keep=F.col("__probe") == 1)
+    return scanned.drop("__t", "__probe", "__ingest", "__fire", "__emit")
 
 
 def firing_order(panes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panewise.operators.clean import first_deliveries
+from panewise.operators.report import report_counters
 from panewise.operators.scan import floor_div, global_scan, running_aggregate
 from panewise.operators.watermark import WatermarkIndex
 from panewise.sources.tables import read_arrivals, read_watermarks
@@ -69,3 +70,25 @@ def test_global_scan_equals_row_number(spark, data_dir):
     want = rows.select("log_offset", F.row_number().over(Window.orderBy("arrival_ms", "log_offset"))
                        .cast("long").alias("pos"))
     assert canonical(got.select("log_offset", "pos").toPandas()) == canonical(want.toPandas())
+
+
+def test_global_scan_counts_rows_that_it_does_not_return(spark):
+    rows = spark.range(1, 1001, 1, 7).select("id", (F.col("id") % 3 == 0).alias("wanted"))
+    got = global_scan(rows, ["id"], [("id", "so_far"), (F.lit(1), "place")], keep="wanted").collect()
+    assert sorted(map(tuple, got)) == [(n, True, n * (n + 1) // 2, n) for n in range(3, 1001, 3)]
+
+
+def test_report_computes_panes_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    events = spark.range(100).select(F.col("id").alias("event_id"), F.col("id").alias("arrival_ms"))
+    panes = spark.range(0, 100, 10, 2).selectExpr("'a' AS key", "0L AS window_start_ms", "1 AS pane_index", "id AS fired_at_ms", "3 AS phase",
+                                                  "CAST(NULL AS LONG) AS tie_event_id", "10L AS new_rows")
+    found = report_counters(events, panes.mapInPandas(count, panes.schema)).orderBy("firing_index").collect()
+    assert [(r.firing_index, r.n_before, r.n_after) for r in found] == [(i + 1, 10 * i + 1, 10 * i + 10) for i in range(10)]
+    assert computed.value == 10
