@@ -27,6 +27,11 @@ def _acc(spark: SparkSession, root: str, size_ms: int = MINUTE_WINDOW_MS, latene
                                  lateness_ms, with_ids=with_ids, reuse=reuse)
 
 
+def _written_events(spark: SparkSession, root: str) -> DataFrame:
+    """The clean events, found once for several uses."""
+    return materialize(clean_events(spark, root).select("event_id", "key", "event_ms", "arrival_ms"), "events")
+
+
 def _closing_events(spark: SparkSession, root: str, size_ms: int = MINUTE_WINDOW_MS) -> DataFrame:
     """Clean events with their window and close_at (lateness plays no part)."""
     return with_fixed_window(clean_events(spark, root), watermark_index(spark, root), size_ms, 0)
@@ -77,11 +82,12 @@ def run_closing_panes(spark: SparkSession, root: str) -> DataFrame:
     return c.select("key", "window_start_ms", "fired_at_ms", "pane_size", "new_rows")
 
 
-def staged_count_fixed_panes(spark: SparkSession, root: str, size_ms: int = MINUTE_WINDOW_MS) -> DataFrame:
+def staged_count_fixed_panes(spark: SparkSession, root: str, size_ms: int = MINUTE_WINDOW_MS, events: DataFrame | None = None) -> DataFrame:
     """Count panes (positions of policy 103's thresholds) and closing panes
-    on fixed windows, with the columns that order them globally."""
+    on fixed windows, with the columns that order them globally.  ``events``
+    are the clean events, where the caller has them."""
     p = load_policy(spark, root, SESSION_STAGED_COUNT)
-    return panes.fixed_policy_panes(clean_events(spark, root), watermark_index(spark, root), size_ms,
+    return panes.fixed_policy_panes(events or clean_events(spark, root), watermark_index(spark, root), size_ms,
                                     p.allowed_lateness_ms, thresholds=p.count_thresholds,
                                     fires_on_time=False, fires_late=False)
 
@@ -101,7 +107,8 @@ def run_firing_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_running_ingested(spark: SparkSession, root: str) -> DataFrame:
-    r = report.report_counters(clean_events(spark, root), staged_count_fixed_panes(spark, root))
+    events = _written_events(spark, root)
+    r = report.report_counters(events, staged_count_fixed_panes(spark, root, events=events))
     return r.select("key", "window_start_ms", "pane_index", "firing_index", "n_before")
 
 
@@ -151,7 +158,7 @@ def run_session_watermark(spark: SparkSession, root: str) -> DataFrame:
 def run_session_pane_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per session policy and timing: panes, the events new in them and the
     sizes of their sessions."""
-    events, index = materialize(clean_events(spark, root).select("event_id", "key", "event_ms", "arrival_ms"), "events"), watermark_index(spark, root)
+    events, index = _written_events(spark, root), watermark_index(spark, root)
     panes_of = [session_policy_panes(events, index, p).withColumn("policy_id", F.lit(p.policy_id).cast("long"))
                 for p in policy_rows(spark, root) if p.window_kind == "session"]
     if not panes_of:
@@ -163,7 +170,7 @@ def run_session_pane_counts(spark: SparkSession, root: str) -> DataFrame:
 def policy_report(spark: SparkSession, root: str, policy_id: int = KEEP_LATE) -> DataFrame:
     """Eight-field report rows of a policy's panes, with key and window."""
     p = load_policy(spark, root, policy_id)
-    events = materialize(clean_events(spark, root).select("event_id", "key", "event_ms", "arrival_ms"), "events")
+    events = _written_events(spark, root)
     pn = _policy_panes(events, watermark_index(spark, root), p)
     if "window_end_ms" not in pn.columns:
         pn = pn.withColumn("window_end_ms", F.col("window_start_ms") + p.size_ms)

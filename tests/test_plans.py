@@ -6,6 +6,7 @@ from panewise.operators.clean import first_deliveries
 from panewise.operators.lateness import late_loss_audit
 from panewise.operators.panes import window_arrivals
 from panewise.operators.scan import running_aggregate
+from panewise.operators.watermark import WatermarkIndex
 from panewise.plans import pane_jobs as pj
 from panewise.plans.common import watermark_index
 from panewise.sources.tables import read_arrivals
@@ -61,3 +62,12 @@ def test_an_ordered_scan_shuffles_its_rows_once(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # The rows and the carries of their buckets are each dealt out once for the join; the totals take two small shuffles.
     assert plan.count("Exchange hashpartitioning(__part") == 2 and plan.count("Exchange ") == 4, plan
+
+
+def test_window_scan_shuffles_counts_with_their_events(spark):
+    """One shuffle of the events serves both their counts and the scan."""
+    clean = spark.range(10).selectExpr("id AS event_id", "'a' AS key", "id AS event_ms", "id AS arrival_ms")
+    steps = spark.createDataFrame([], "at_ms long, watermark_ms long")
+    plan = _plan(window_arrivals(clean, WatermarkIndex(steps), 100_000, 0, with_ids=True, reuse=False))
+    scan = plan.index("AS __inner0")
+    assert "Exchange" not in plan[scan:plan.index("ObjectHashAggregate", scan)], plan
