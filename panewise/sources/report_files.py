@@ -99,7 +99,7 @@ def read_report_text(spark: SparkSession, run_dir: str) -> DataFrame:
     """Lines of the text files under one run folder, numbered per file, in
     the ``report_lines`` shape."""
     out = _read_lines(spark, run_dir).select(
-        F.lit(run_dir).alias("run_dir"), F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)$", 1).alias("file_name"), "modified_at", "line_no", "line")
+        F.lit(run_dir).alias("run_dir"), F.substring_index("path", "/", -3).alias("file_name"), "modified_at", "line_no", "line")
     return out.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_LINES_SCHEMA.fields])
 
 

@@ -2,12 +2,14 @@
 files."""
 
 import os
+import time
+
 import pytest
 
 from panewise.functions.labels import window_label
 from panewise.operators.analytics import event_local_time, key_variants, order_events
 from panewise.session import fresh_dir
-from panewise.sources.report_files import write_report_text, written_batches
+from panewise.sources.report_files import read_report_text, write_report_text, written_batches
 
 
 @pytest.fixture(params=["UTC", "America/New_York"])
@@ -57,3 +59,13 @@ def test_no_folder_of_a_report_holds_more_than_a_thousand_files(spark):
     local = path.removeprefix("file:")
     assert max(len(folders) + len(files) for _, folders, files in os.walk(local)) == 1_000
     assert {(r.batch, r.files, r.lines, r.first_line) for r in written_batches(spark, path).collect()} == {(k, 1, 1, str(k)) for k in range(2_500)}
+
+
+def test_lines_are_read_as_fast_from_a_long_path(spark):
+    path = "/".join([fresh_dir(spark, "report"), *["long" * 50] * 12])
+    lines = spark.range(5_000).selectExpr("'2026-05-01' AS day", "0 AS batch", "id AS firing_index", "string(id) AS line")
+    write_report_text(lines, path)
+    began = time.monotonic()
+    found = read_report_text(spark, path).select("file_name", "line_no", "line").collect()
+    assert time.monotonic() - began < 10
+    assert {tuple(r) for r in found} == {("day=2026-05-01/000000/batch=0.txt", k + 1, str(k)) for k in range(5_000)}
