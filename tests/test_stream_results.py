@@ -1,8 +1,13 @@
 """Stream results are appended once, whatever the batches, stops and growth of
 the watermark log."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from panewise.operators.clean import first_deliveries
+from panewise.operators.firing import Triggers
+from panewise.operators.panes import dealt_policy_panes, fixed_policy_panes
 from panewise.operators.watermark import WatermarkIndex
 from panewise.plans import pane_jobs as pj
 from panewise.plans.common import load_policy, policy_rows
@@ -10,7 +15,7 @@ from panewise.plans import stream_jobs as sj
 from panewise.plans.reference_sql import reference_statements
 from panewise.session import finished_tables, write_once
 from panewise.sources.tables import read_arrivals, read_watermarks
-from panewise.streaming.results import append_results, fired_panes, read_results, write_change_files
+from panewise.streaming.results import BEGIN, END, Due, append_results, by_stretch, fired_panes, read_results, write_change_files
 from panewise.streaming.sources import read_arrival_stream, replay_log
 from tests.helpers import canonical, duck
 
@@ -35,6 +40,27 @@ def test_panes_are_appended_as_they_fire(spark, data_dir, tmp_path):
     assert seen[1] == sorted((r for t in tables for r in canonical(t)), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def test_events_are_shuffled_by_one_place_for_all_policies(spark, data_dir):
+    root = f"{data_dir}/odd"
+    policies = [p for p in policy_rows(spark, root) if p.window_kind == "fixed"]
+    assert len(policies) > 2 and [span for span, _ in by_stretch(policies)] == [3_600_000]
+    due = Due(first_deliveries(read_arrivals(spark, root)), WatermarkIndex(read_watermarks(spark, root)), BEGIN, END)
+    plan = fired_panes(policies)(due)._jdf.queryExecution().executedPlan().toString()
+    shuffled = set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
+    assert "place" in shuffled and not shuffled & {"key", "window_start_ms", "event_ms", "arrival_ms"}
+
+
+def test_counts_alone_fire_until_the_window_expires(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    events, index = first_deliveries(read_arrivals(spark, root)), WatermarkIndex(read_watermarks(spark, root))
+    whole = fixed_policy_panes(events, index, 100_000, 3_600_000, None, (3, 10), False, False)
+    place = F.struct("key", F.floor(F.col("event_ms") / 100_000))
+    dealt = dealt_policy_panes(events.withColumn("place", place).repartition("place"), index, 100_000, 3_600_000,
+                               Triggers(None, (3, 10), False, False), "place")
+    found = canonical(dealt.toPandas())
+    assert found == canonical(whole.select(dealt.columns).toPandas()) and {r[4] for r in found} == {"EARLY", "LATE"}
+
+
 def test_failed_and_repeated_writes_leave_no_trace(spark, data_dir, tmp_path):
     root, folder = f"{data_dir}/sf0.001", str(tmp_path)
     half_written = tmp_path / "results" / "batch-000000001" / "day=2026-05-04" / "hour_start_ms=1777852800000"
