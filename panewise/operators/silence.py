@@ -7,37 +7,47 @@ the span, and taken back when a late event shows that the device was active.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.operators.scan import floor_div
 from panewise.operators.watermark import WatermarkIndex
 
+#: Spans of silence that are looked at in one place.
+SPANS = 6
 
-def silence_alerts(events: DataFrame, index: WatermarkIndex, quiet_ms: int) -> DataFrame:
+
+def silence_alerts(events: DataFrame, index: WatermarkIndex, quiet_ms: int, moved: Column | None = None) -> DataFrame:
     """(key, silent_since_ms, alerted_at_ms, withdrawn_at_ms) of each alert.
 
     An event time is followed up to ``quiet_ms`` later, so its followers lie in
     its own stretch of that length or in the next one.  Both are scanned on
-    their own, which spreads a busy device over many tasks.  Events without a key
-    belong to no device.
+    their own.  The events are shuffled once, by key and ``SPANS`` stretches, which
+    spreads a busy device over many tasks; those of a first stretch go to the
+    place before, too, as followers.  Events without a key belong to no device.
+
+    With ``moved``, places where it is true for no event may be left out.
     """
-    times = events.filter("key IS NOT NULL").groupBy("key", "event_ms").agg(F.min("arrival_ms").alias("first_ms"))
-    since, stretch = F.col("event_ms"), floor_div(F.col("event_ms"), quiet_ms)
+    at, stretch = F.col("event_ms"), floor_div(F.col("event_ms"), quiet_ms)
+    here = floor_div(at, quiet_ms * SPANS)
+    places = F.array_distinct(F.array(here, floor_div(at - quiet_ms, quiet_ms * SPANS)))
+    dealt = (events.filter("key IS NOT NULL").select("key", "event_ms", "arrival_ms", (F.lit(True) if moved is None else moved).alias("moved"),
+                                                     F.explode(places).alias("span")).repartition("key", "span"))
+    times = dealt.groupBy("key", "span", "event_ms").agg(F.min("arrival_ms").alias("first_ms"), F.max("moved").alias("moved"))
+    times = times.withColumn("moved", F.max("moved").over(Window.partitionBy("key", "span"))).filter("moved")
+    # Each event time stands in its own stretch, and asks at the end of its span what the next one holds up to there.
+    rows = F.explode(F.array(
+        F.struct(stretch.alias("stretch"), at.alias("at"), F.lit(1).alias("asks"), F.col("first_ms").alias("came")),
+        F.struct((stretch + 1).alias("stretch"), (at + quiet_ms).alias("at"), F.lit(0).alias("asks"), F.lit(None).cast("long").alias("came"))))
     # Scanned backwards, a stretch gives what follows within it; forwards, what the end of a span still meets.
-    within = Window.partitionBy("key", "stretch").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
-    until = Window.partitionBy("key", "stretch").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)
-    own = times.select("key", since.alias("since"), stretch.alias("stretch"), since.alias("at"), "first_ms").select(
-        "key", "since", "first_ms", F.min("first_ms").over(within).alias("next_ms"))
     # An event at the very end of a span is outside: the asking row comes first.
-    rows = F.explode(F.array(
-        F.struct(stretch.alias("stretch"), since.alias("at"), F.lit(1).alias("asks"), F.col("first_ms").alias("came")),
-        F.struct((stretch + 1).alias("stretch"), (since + quiet_ms).alias("at"), F.lit(0).alias("asks"), F.lit(None).cast("long").alias("came"))))
-    after = times.select("key", since.alias("since"), rows.alias("r")).select("key", "since", "r.*").select(
-        "key", "since", "asks", F.min("came").over(until).alias("next_ms")).filter("asks = 0")
-    nothing = F.lit(None).cast("long").alias("first_ms")
-    followed = own.unionByName(after.select("key", "since", nothing, "next_ms")).groupBy("key", "since").agg(
-        F.min("first_ms").alias("first_ms"), F.min("next_ms").alias("next_ms"))
+    part = Window.partitionBy("key", "span", "stretch")
+    within = part.orderBy(F.desc("at"), F.desc("asks")).rowsBetween(Window.unboundedPreceding, -1)
+    until = part.orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)
+    met = times.select("key", "span", at.alias("since"), rows.alias("r")).select("key", "span", "since", "r.*").select(
+        "key", "span", "since", "came", F.when(F.col("asks") == 1, F.min("came").over(within)).otherwise(F.min("came").over(until)).alias("next_ms"))
+    followed = met.groupBy("key", "span", "since").agg(F.min("came").alias("first_ms"), F.min("next_ms").alias("next_ms")).filter(
+        F.col("span") == floor_div(F.col("since"), quiet_ms * SPANS))
     timed = index.first_reaching(followed, F.col("since") + quiet_ms, "alerted_at_ms")
     silent = (F.col("first_ms") < F.col("alerted_at_ms")) & F.coalesce(F.col("next_ms") >= F.col("alerted_at_ms"), F.lit(True))
     return timed.filter(silent).select("key", F.col("since").alias("silent_since_ms"), "alerted_at_ms", F.col("next_ms").alias("withdrawn_at_ms"))
