silent_device_alerts: keep two timely events a span before the shuffle

Symptom: each batch shuffled and sorted every event so far, so tasks spilled once the events outgrew their memory.
Evidence: with a 1.5 GB heap, local[6] and 4.5 million deliveries, 2,630 MB were spilled (259 MB on disk), and one task held up to 835 MB.
Fix: of the events that came before the watermark passed them, only the first and the last of each device and ten minutes can decide about silence; they are picked by an aggregate ahead of the shuffle. Late events all stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2924 -> 1148 s, shuffle 5.49 -> 4.43 GB, spill 1.17 -> 0.00 GB, read 5.69 -> 5.70 GB, longest task 40 -> 7 s, peak JVM execution memory of a task 3158 -> 1078 MB; at 6 GB of input CPU 11832 -> 7426 s, shuffle 35.49 -> 31.02 GB, spill 6.13 -> 0.40 GB, read 35.62 -> 35.59 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 3695 -> 2520 MB; with hot keys, at 1 GB of input CPU 1783 -> 1795 s, shuffle 5.35 -> 4.31 GB, spill 1.49 -> 0.00 GB, read 5.63 -> 5.63 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 3460 -> 1111 MB.

@@ -17,6 +17,23 @@ from panewise.operators.watermark import WatermarkIndex
 SPANS = 6
 
 
+def telling_events(events: DataFrame, index: WatermarkIndex, quiet_ms: int) -> DataFrame:
+    """The events that decide about silence (key, event_ms, arrival_ms, moved).
+
+    An event that the watermark had not passed when it came is there before any
+    alert that it speaks against.  Of such events, only the first and the last in a
+    stretch of ``quiet_ms`` tell anything: the last speaks against silence after all
+    others, and the first is the next one for what comes before the stretch.  They
+    are found before the events are shuffled.  Late events all stay, as each may
+    withdraw an alert."""
+    at, came = F.col("event_ms"), F.col("arrival_ms")
+    passed = index.first_reaching(events, at + 1, "passed_ms")
+    in_time = came.isNotNull() & F.coalesce(came < F.col("passed_ms"), F.lit(True))
+    ends = passed.groupBy("key", floor_div(at, quiet_ms).alias("stretch"), F.when(~in_time, at).alias("late_ms")).agg(
+        F.min("event_ms").alias("first"), F.max("event_ms").alias("last"), F.min("arrival_ms").alias("arrival_ms"), F.max("moved").alias("moved"))
+    return ends.select("key", F.explode(F.array_distinct(F.array("first", "last"))).alias("event_ms"), "arrival_ms", "moved")
+
+
 def silence_alerts(events: DataFrame, index: WatermarkIndex, quiet_ms: int, moved: Column | None = None) -> DataFrame:
     """(key, silent_since_ms, alerted_at_ms, withdrawn_at_ms) of each alert.
 
@@ -31,8 +48,8 @@ def silence_alerts(events: DataFrame, index: WatermarkIndex, quiet_ms: int, move
     at, stretch = F.col("event_ms"), floor_div(F.col("event_ms"), quiet_ms)
     here = floor_div(at, quiet_ms * SPANS)
     places = F.array_distinct(F.array(here, floor_div(at - quiet_ms, quiet_ms * SPANS)))
-    dealt = (events.filter("key IS NOT NULL").select("key", "event_ms", "arrival_ms", (F.lit(True) if moved is None else moved).alias("moved"),
-                                                     F.explode(places).alias("span")).repartition("key", "span"))
+    known = events.filter("key IS NOT NULL").select("key", "event_ms", "arrival_ms", (F.lit(True) if moved is None else moved).alias("moved"))
+    dealt = telling_events(known, index, quiet_ms).select("*", F.explode(places).alias("span")).repartition("key", "span")
     times = dealt.groupBy("key", "span", "event_ms").agg(F.min("arrival_ms").alias("first_ms"), F.max("moved").alias("moved"))
     times = times.withColumn("moved", F.max("moved").over(Window.partitionBy("key", "span"))).filter("moved")
     # Each event time stands in its own stretch, and asks at the end of its span what the next one holds up to there.
