stream_session_counts: count events in small cells before joining sessions

Symptom: each batch read its events and repeated their ordered scan several times to find sessions.
Evidence: on 0.01 GB it read 10.8 million rows, and its plans held 1,209 exchanges and 466 windows.
Fix: events in one cell of event time, a gap wide, always share a session, so one aggregate counts them first; the cells are written once, and the scans that join them into sessions read only those. final_sessions gains the same.
Effect: at 1 GB of input CPU 1406 -> 862 s, shuffle 5.38 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 13.53 -> 6.22 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 612 -> 407 MB; at 6 GB of input CPU 5315 -> 3301 s, shuffle 36.76 -> 26.99 GB, spill 0.00 -> 0.42 GB, read 86.87 -> 38.87 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 789 -> 809 MB; with hot keys, at 1 GB of input CPU 1437 -> 1107 s, shuffle 5.26 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 13.35 -> 6.15 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 612 -> 336 MB.

@@ -14,10 +14,13 @@ it in one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewise.operators.scan import floor_div, null_safe_join, running_aggregate
+from panewise.session import materialize
 
 # Width of the event-time sub-ranges used to spread one key's session scan.
 SESSION_SCAN_BUCKET_MS = 600_000
@@ -36,12 +39,13 @@ def fixed_windows(clean: DataFrame, size_ms: int = 100_000) -> DataFrame:
 
 
 def assign_sessions(events: DataFrame, gap_ms: int,
-                    bucket_ms: int = SESSION_SCAN_BUCKET_MS) -> DataFrame:
+                    bucket_ms: int = SESSION_SCAN_BUCKET_MS,
+                    order: Sequence[str] = ("event_ms", "event_id"), last: str = "event_ms") -> DataFrame:
     """Add ``session_start_ms`` to every row of ``events`` (key, event_id,
-    event_ms, ...): the least event time of the row's final session."""
-    order = ["event_ms", "event_id"]
+    event_ms, ...): the least event time of the row's final session.  A row may
+    stand for several events of one session, up to the time in ``last``."""
     bucket = floor_div(F.col("event_ms"), bucket_ms)
-    prev = running_aggregate(events, ["key"], order, bucket, "event_ms", "__prev_ms",
+    prev = running_aggregate(events, ["key"], order, bucket, last, "__prev_ms",
                              op="max", exclusive=True)
     starts = prev.withColumn(
         "__start_here",
@@ -62,13 +66,20 @@ def session_windows(clean: DataFrame, gap_ms: int = 5_000) -> DataFrame:
 
 
 def final_sessions(clean: DataFrame, gap_ms: int = 5_000) -> DataFrame:
-    """One row per final session: bounds, size and arrival span."""
-    tagged = assign_sessions(clean.select("event_id", "key", "event_ms", "arrival_ms"), gap_ms)
+    """One row per final session: bounds, size and arrival span.
+
+    Events in one cell of event time, a gap wide, are less than the gap apart and so
+    in one session.  They are counted first, in one pass over the events, and the
+    cells are written once for the scans that join them to sessions."""
+    cells = clean.groupBy("key", floor_div(F.col("event_ms"), gap_ms).alias("cell")).agg(
+        F.min("event_ms").alias("event_ms"), F.max("event_ms").alias("last_ms"), F.count(F.lit(1)).alias("events"),
+        F.min("arrival_ms").alias("first_arrival_ms"), F.max("arrival_ms").alias("last_arrival_ms"))
+    tagged = assign_sessions(materialize(cells.drop("cell"), "session-cells"), gap_ms, order=["event_ms"], last="last_ms")
     return tagged.groupBy("key", "session_start_ms").agg(
-        (F.max("event_ms") + gap_ms).alias("session_end_ms"),
-        F.count(F.lit(1)).alias("events"),
-        F.min("arrival_ms").alias("first_arrival_ms"),
-        F.max("arrival_ms").alias("last_arrival_ms"))
+        (F.max("last_ms") + gap_ms).alias("session_end_ms"),
+        F.sum("events").alias("events"),
+        F.min("first_arrival_ms").alias("first_arrival_ms"),
+        F.max("last_arrival_ms").alias("last_arrival_ms"))
 
 
 def session_gap_sweep(clean: DataFrame, gaps_ms: list[int],
