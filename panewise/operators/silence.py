@@ -39,7 +39,7 @@ def silence_alerts(events: DataFrame, index: WatermarkIndex, quiet_ms: int, move
 
     An event time is followed up to ``quiet_ms`` later, so its followers lie in
     its own stretch of that length or in the next one.  Both are scanned on
-    their own.  The events are shuffled once, by key and ``SPANS`` stretches, which
+    their own.  The events that tell are dealt out by key and ``SPANS`` stretches, which
     spreads a busy device over many tasks; those of a first stretch go to the
     place before, too, as followers.  Events without a key belong to no device.
 
